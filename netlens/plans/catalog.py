@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from netlens.plans import traffic
+from netlens.plans import presence, traffic
 
 QUERIES = {
     "latest_samples": traffic.latest_samples,
@@ -17,4 +17,26 @@ QUERIES = {
     "history_duplicates": traffic.history_duplicates,
     "frequent_items": traffic.frequent_items,
     "case_only_subscriber_collisions": traffic.case_only_subscriber_collisions,
+    "assemble_sessions": presence.assemble_sessions,
+    "terse_sessions": presence.terse_sessions,
+    "active_sessions": presence.active_sessions,
+    "mikrotik_active_snapshot": presence.mikrotik_active_snapshot,
+    "session_list_export": presence.session_list_export,
+    "huawei_drop_events": presence.huawei_drop_events,
+    "mikrotik_drop_events": presence.mikrotik_drop_events,
+    "huawei_presence_replay": presence.huawei_presence_replay,
+    "mikrotik_presence_replay": presence.mikrotik_presence_replay,
+    "huawei_presence_sync": presence.huawei_presence_sync,
+    "mikrotik_presence_sync": presence.mikrotik_presence_sync,
+    "daily_drop_counts": presence.daily_drop_counts,
+    "flapping_subscribers": presence.flapping_subscribers,
+    "reconnect_gaps": presence.reconnect_gaps,
+    "session_episodes": presence.session_episodes,
+    "subscriber_last_seen": presence.subscriber_last_seen,
+    "subscriber_availability_daily": presence.subscriber_availability_daily,
+    "distinct_subscribers_daily": presence.distinct_subscribers_daily,
+    "concurrent_logins": presence.concurrent_logins,
+    "online_counts_per_poll": presence.online_counts_per_poll,
+    "index_reuse": presence.index_reuse,
+    "address_conflicts": presence.address_conflicts,
 }
