@@ -39,4 +39,6 @@ QUERIES = {
     "online_counts_per_poll": presence.online_counts_per_poll,
     "index_reuse": presence.index_reuse,
     "address_conflicts": presence.address_conflicts,
+    "capture_lines": presence.capture_lines,
+    "snmp_varbinds": presence.snmp_varbinds,
 }

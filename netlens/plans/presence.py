@@ -200,3 +200,18 @@ def address_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return (s.groupBy(*POLL_KEY, "ip_address")
             .agg(F.array_sort(F.collect_set("login")).alias("logins"))
             .filter(F.size("logins") >= 2))
+
+
+def capture_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Numbered non-blank lines of every landed command output of a valid poll."""
+    from netlens.sources.captures import capture_lines as split_lines
+    t = Tables(spark, root)
+    return split_lines(latest_captures(t.captures, t.polls))
+
+
+def snmp_varbinds(spark: SparkSession, root: str) -> DataFrame:
+    """Every SNMP walk dump of a valid poll as OID, value type and value."""
+    from netlens.operators.varbinds import snmp_varbinds as parse
+    from netlens.sources.captures import capture_lines as split_lines
+    t = Tables(spark, root)
+    return parse(split_lines(latest_captures(t.captures, t.polls, command_prefix="snmpwalk")))
