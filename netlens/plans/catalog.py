@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from netlens.plans import presence, traffic
+from netlens.plans import discovery, enrich, health, presence, traffic
 
 QUERIES = {
     "latest_samples": traffic.latest_samples,
@@ -41,4 +41,30 @@ QUERIES = {
     "address_conflicts": presence.address_conflicts,
     "capture_lines": presence.capture_lines,
     "snmp_varbinds": presence.snmp_varbinds,
+    "vlan_discovery": discovery.vlan_discovery,
+    "vlan_discovery_documents": discovery.vlan_discovery_documents,
+    "vlan_discovery_serve": discovery.vlan_discovery_serve,
+    "interface_description_export": discovery.interface_description_export,
+    "physical_ports": discovery.physical_ports,
+    "ports_with_aliases": discovery.ports_with_aliases,
+    "head_per_walk": discovery.head_per_walk,
+    "optical_port_discovery": discovery.optical_port_discovery,
+    "optical_port_documents": discovery.optical_port_documents,
+    "pppoe_server_discovery": discovery.pppoe_server_discovery,
+    "optical_power_readings": discovery.optical_power_readings,
+    "optical_power_daily": discovery.optical_power_daily,
+    "vlan_session_gauges": discovery.vlan_session_gauges,
+    "pppoe_statistics_totals": discovery.pppoe_statistics_totals,
+    "service_session_counts": discovery.service_session_counts,
+    "vlan_gauge_reconciliation": discovery.vlan_gauge_reconciliation,
+    "whois_fields": enrich.whois_fields,
+    "peer_as_names": enrich.peer_as_names,
+    "peer_asn_summary": enrich.peer_asn_summary,
+    "peer_lookup_gaps": enrich.peer_lookup_gaps,
+    "alert_outbox": enrich.alert_outbox,
+    "alert_history": enrich.alert_history,
+    "alerts_without_item": enrich.alerts_without_item,
+    "alert_counts_per_item": enrich.alert_counts_per_item,
+    "capture_validation": health.capture_validation,
+    "poll_health": health.poll_health,
 }
