@@ -9,17 +9,18 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, shuffle_partitions: int = 8,
-                  app_name: str = "netlens") -> SparkSession:
+                  app_name: str = "netlens", checkpoint_dir: str | None = None) -> SparkSession:
     """Return a session configured the way the jobs expect.
 
     Adaptive execution re-plans joins at run time (broadcasting a side only
     once its real size is known), coalesces small shuffle partitions and
     splits skewed ones.  Times are UTC.  The web UI stays off.
+    ``checkpoint_dir`` is used only when the cluster names none.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    spark = (
+    builder = (
         builder
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
@@ -27,10 +28,12 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .getOrCreate()
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(spark)
+    checkpoint_root(spark)
     return spark
 
 
@@ -38,21 +41,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
     The cluster names it in ``spark.checkpoint.dir``; that setting wins.
-    Only when it is unset (a laptop or a test) is a fresh local folder made.
+    Only when it is unset (a laptop or a test) is a fresh local folder made
+    and set as the context's checkpoint folder.
     """
-    return ensure_checkpoint_dir(spark)
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+        jdir = sc._jsc.sc().getCheckpointDir()
         current = jdir.get() if jdir.isDefined() else None
     if not current:
         current = tempfile.mkdtemp(prefix="netlens-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-        spark.sparkContext.setCheckpointDir(current)
+    if not sc._jsc.sc().getCheckpointDir().isDefined():
+        sc.setCheckpointDir(current)
     return current.rstrip("/")
 
 

@@ -13,9 +13,8 @@ def data_dir():
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app_name="netlens-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="netlens-test-ckpt-"))
+    session = build_session("local[4]", shuffle_partitions=8, app_name="netlens-tests",
+                            checkpoint_dir=tempfile.mkdtemp(prefix="netlens-test-ckpt-"))
     yield session
     session.stop()
 
