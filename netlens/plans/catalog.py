@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from netlens.plans import discovery, enrich, health, presence, traffic
+from netlens.plans import discovery, enrich, health, presence, streams, traffic
 
 QUERIES = {
     "latest_samples": traffic.latest_samples,
@@ -67,4 +67,17 @@ QUERIES = {
     "alert_counts_per_item": enrich.alert_counts_per_item,
     "capture_validation": health.capture_validation,
     "poll_health": health.poll_health,
+    "shared_address_groups": presence.shared_address_groups,
+    "presence_traffic_mismatch": presence.presence_traffic_mismatch,
+    "oid_column": presence.oid_column,
+    "huawei_presence_stream": streams.huawei_presence_stream,
+    "mikrotik_presence_stream": streams.mikrotik_presence_stream,
+    "huawei_traffic_stream": streams.huawei_traffic_stream,
+    "mikrotik_traffic_stream": streams.mikrotik_traffic_stream,
+    "alert_outbox_stream": streams.alert_outbox_stream,
+    "varbind_stream": streams.varbind_stream,
+    "session_count_forecast": presence.session_count_forecast,
+    "drop_risk_model": presence.drop_risk_model,
+    "traffic_anomaly_scores": traffic.traffic_anomaly_scores,
+    "subscriber_traffic_clusters": traffic.subscriber_traffic_clusters,
 }

@@ -215,3 +215,54 @@ def snmp_varbinds(spark: SparkSession, root: str) -> DataFrame:
     from netlens.sources.captures import capture_lines as split_lines
     t = Tables(spark, root)
     return parse(split_lines(latest_captures(t.captures, t.polls, command_prefix="snmpwalk")))
+
+
+def shared_address_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Huawei logins linked through shared IP addresses, as connected groups."""
+    from netlens.operators.graph import connected_components
+    s = huawei_sessions(Tables(spark, root)).filter(F.col("ip_address") != "")
+    labels = connected_components(s, ["device_id"], "login", "ip_address")
+    sizes = labels.groupBy("device_id", "component").agg(F.count(F.lit(1)).alias("size"))
+    return (labels.join(sizes, ["device_id", "component"])
+            .filter(F.col("size") >= 2)
+            .select("device_id", "login", F.col("component").alias("group_id"), "size"))
+
+
+def presence_traffic_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Subscribers seen online without traffic items, and monitored ones never seen online."""
+    from netlens.operators.traffic import all_subscriber_items
+    t = Tables(spark, root)
+    seen = presence(t).select("device_id", "subscriber").distinct().withColumn("_side", F.lit(1))
+    monitored = (all_subscriber_items(t.zbx_items, t.zbx_hosts)
+                 .select(F.col("host").alias("device_id"), "subscriber").distinct().withColumn("_side", F.lit(2)))
+    sides = (seen.unionByName(monitored).groupBy("device_id", "subscriber")
+             .agg(F.sum("_side").alias("_sides")))
+    return (sides.filter(F.col("_sides") != 3)
+            .select("device_id", "subscriber",
+                    F.when(F.col("_sides") == 1, "no_items").otherwise("never_online").alias("side")))
+
+
+def oid_column(spark: SparkSession, root: str) -> DataFrame:
+    """The login subtree keyed by one component and the VLAN-total subtree by three."""
+    from netlens.constants import OID_SESSION_LOGIN, OID_VLAN_PPPOE_TOTAL
+    from netlens.operators.varbinds import oid_column as select_subtree
+    vb = snmp_varbinds(spark, root)
+    login = select_subtree(vb, OID_SESSION_LOGIN, 1)
+    totals = select_subtree(vb, OID_VLAN_PPPOE_TOTAL, 3)
+    return login.unionByName(totals).select("prefix", *POLL_KEY, "index", "value")
+
+
+def session_count_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next-day online session count per router and poll hour."""
+    from netlens.operators.analytics import session_count_forecast as forecast
+    return forecast(online_counts_per_poll(spark, root))
+
+
+def drop_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Drop probability at the next poll for every subscriber online now,
+    from a logistic regression over the presence history."""
+    from netlens.operators.analytics import drop_features, drop_risk, train_drop_model
+    t = Tables(spark, root)
+    features = drop_features(presence(t), pr.poll_sequence(t.polls)).persist()
+    model = train_drop_model(features)
+    return drop_risk(features, model)

@@ -112,3 +112,18 @@ def monitored_subscribers(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return (tr.all_subscriber_items(t.zbx_items, t.zbx_hosts)
             .select(F.col("host").alias("device_id"), "subscriber").distinct())
+
+
+def traffic_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Robust z-score of every sample against its item's usual level."""
+    from netlens.operators.analytics import traffic_anomaly_scores as scores
+    t = Tables(spark, root)
+    return scores(t.history_uint, t.zbx_items)
+
+
+def subscriber_traffic_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Usage segments of subscribers from volume and hourly download shape."""
+    from netlens.operators.analytics import cluster_subscribers, traffic_profiles
+    t = Tables(spark, root)
+    profiles = traffic_profiles(t.history_uint, tr.all_subscriber_items(t.zbx_items, t.zbx_hosts)).persist()
+    return cluster_subscribers(profiles)
