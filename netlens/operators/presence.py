@@ -88,38 +88,39 @@ def mikrotik_drop_events(snapshots: DataFrame, sequence: DataFrame) -> DataFrame
                         F.col("poll_ts").alias("last_seen"), F.col("detected_at").alias("missed_at"))
 
 
-def _last_sighting(snapshots: DataFrame, key: str) -> DataFrame:
-    return snapshots.groupBy("device_id", key).agg(F.max("poll_ts").alias("_last_sighting"))
+def _with_last_sighting(snapshots: DataFrame, key: str) -> DataFrame:
+    """Adds each subscriber's last sighting on its router, computed on the
+    same rows (one more window, no second pass over the captures)."""
+    return snapshots.withColumn("_last_sighting",
+                                F.max("poll_ts").over(Window.partitionBy("device_id", key)))
 
 
-def huawei_offline_history(drops: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The offline list after replaying every valid poll.
+def huawei_offline_history(snapshots: DataFrame, sequence: DataFrame) -> DataFrame:
+    """The Huawei offline list after replaying every valid poll.
 
     Drops are appended keyed by index, then rows of logins present at the
     same poll are purged; a drop therefore survives iff its login is never
     present at or after the poll that detected it.  ``copies`` counts
     identical rows (a login dropping from two indexes at once).
     """
-    last = _last_sighting(snapshots, "login")
-    alive = (drops.join(last, ["device_id", "login"], "left")
-             .filter(F.col("_last_sighting").isNull() | (F.col("_last_sighting") < F.col("detected_at"))))
-    return (alive.groupBy("device_id", "login", "offline_start",
+    drops = _drops_by_key(_with_last_sighting(snapshots, "login"), sequence, ["snmp_index"])
+    alive = drops.filter(F.col("_last_sighting") < F.col("detected_at"))
+    return (alive.groupBy("device_id", "login", F.col("poll_ts").alias("offline_start"),
                           F.coalesce(F.col("vlan").cast("string"), F.lit("")).alias("vlan"))
             .agg(F.count(F.lit(1)).alias("copies")))
 
 
-def mikrotik_offline_table(drops: DataFrame, snapshots: DataFrame) -> DataFrame:
+def mikrotik_offline_table(snapshots: DataFrame, sequence: DataFrame) -> DataFrame:
     """The MikroTik offline table after replaying every valid poll.
 
     At each poll the names seen are purged first, then the names that
     vanished are appended stamped with that poll; a row survives iff the
     name is never seen again afterwards.
     """
-    last = _last_sighting(snapshots, "name")
-    alive = (drops.join(last, ["device_id", "name"], "left")
-             .filter(F.col("_last_sighting").isNull() | (F.col("_last_sighting") < F.col("missed_at"))))
+    drops = _drops_by_key(_with_last_sighting(snapshots, "name"), sequence, ["name"])
+    alive = drops.filter(F.col("_last_sighting") < F.col("detected_at"))
     return (alive.groupBy("device_id", "name", "vlan", "uptime", "mtu",
-                          F.col("missed_at").alias("created_at"))
+                          F.col("detected_at").alias("created_at"))
             .agg(F.count(F.lit(1)).alias("copies")))
 
 

@@ -71,17 +71,13 @@ def mikrotik_drop_events(spark: SparkSession, root: str) -> DataFrame:
 def huawei_presence_replay(spark: SparkSession, root: str) -> DataFrame:
     """Huawei offline history after replaying every valid poll."""
     t = Tables(spark, root)
-    snaps = _huawei_snapshots(t)
-    drops = pr.huawei_drop_events(snaps, pr.poll_sequence(t.polls, HUAWEI_PREFIX))
-    return pr.huawei_offline_history(drops, snaps)
+    return pr.huawei_offline_history(_huawei_snapshots(t), pr.poll_sequence(t.polls, HUAWEI_PREFIX))
 
 
 def mikrotik_presence_replay(spark: SparkSession, root: str) -> DataFrame:
     """MikroTik offline table after replaying every valid poll."""
     t = Tables(spark, root)
-    snaps = _mikrotik_snapshots(t)
-    drops = pr.mikrotik_drop_events(snaps, pr.poll_sequence(t.polls, MIKROTIK_PREFIX))
-    return pr.mikrotik_offline_table(drops, snaps)
+    return pr.mikrotik_offline_table(_mikrotik_snapshots(t), pr.poll_sequence(t.polls, MIKROTIK_PREFIX))
 
 
 def huawei_presence_sync(spark: SparkSession, root: str) -> DataFrame:

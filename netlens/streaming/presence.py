@@ -60,8 +60,7 @@ class PresenceRule:
     offline_schema: T.StructType
     parse: Callable[[DataFrame], DataFrame]          # latest captures -> parsed session rows
     snapshots: Callable[[DataFrame], DataFrame]      # parsed rows -> snapshot rows
-    drops: Callable[[DataFrame, DataFrame], DataFrame]
-    survivors: Callable[[DataFrame, DataFrame], DataFrame]
+    replay: Callable[[DataFrame, DataFrame], DataFrame]  # snapshots, poll sequence -> offline rows
     online: Callable[[DataFrame], DataFrame]         # parsed rows of one poll per device -> online rows
     subscriber: str                                  # snapshot column naming the subscriber
 
@@ -99,8 +98,7 @@ HUAWEI_RULE = PresenceRule(
                             ("copies", T.LongType())]),
     parse=_huawei_parse,
     snapshots=pr.huawei_snapshots,
-    drops=pr.huawei_drop_events,
-    survivors=pr.huawei_offline_history,
+    replay=pr.huawei_offline_history,
     online=_huawei_online,
     subscriber="login",
 )
@@ -116,8 +114,7 @@ MIKROTIK_RULE = PresenceRule(
                             ("created_at", _TS), ("copies", T.LongType())]),
     parse=_mikrotik_parse,
     snapshots=pr.mikrotik_snapshots,
-    drops=pr.mikrotik_drop_events,
-    survivors=pr.mikrotik_offline_table,
+    replay=pr.mikrotik_offline_table,
     online=_mikrotik_online,
     subscriber="name",
 )
@@ -166,8 +163,7 @@ def apply_capture_batch(spark: SparkSession, store: VersionedStore, batch: DataF
     old_snaps = store.read("snapshot", rule.snapshot_schema)
     snaps = old_snaps.unionByName(new_snaps)
     sequence = pr.poll_sequence(applied_state.unionByName(new_polls).withColumn("ok", F.lit(True)))
-    drops = rule.drops(snaps, sequence)
-    fresh_offline = rule.survivors(drops, snaps)
+    fresh_offline = rule.replay(snaps, sequence)
     seen_now = new_snaps.select("device_id", rule.subscriber).distinct()
     kept_offline = store.read("offline", rule.offline_schema).join(seen_now, ["device_id", rule.subscriber],
                                                                    "left_anti")
