@@ -35,26 +35,27 @@ def whois_fields(replies: DataFrame) -> DataFrame:
     ``AS<n>`` replies give every non-blank line without ``AS Name`` as
     ``as_name``.  Registry replies give ``owner:`` and ``netname:`` values
     (between the first and second colon) and ``network:Org-Name:`` values
-    (between the second and third colon), leading blanks removed.
+    (between the second and third colon), leading blanks removed.  Each
+    line is read once; a line may give several fields.
     """
     lines = (latest_replies(replies)
              .select("lookup_key", F.posexplode(body_lines(F.col("body"))).alias("pos", "line"))
              .withColumn("line_no", (F.col("pos") + 1).cast("int")))
+    line = F.col("line")
     is_asn = F.col("lookup_key").startswith("AS")
-    as_rows = (lines.filter(is_asn & ~is_blank(F.col("line")) & ~F.col("line").contains("AS Name"))
-               .select("lookup_key", "line_no", F.lit("as_name").alias("field"),
-                       F.regexp_replace(F.col("line"), r"^\s+|\s+$", "").alias("value")))
-    ip_lines = lines.filter(~is_asn)
-    owner = (ip_lines.filter(F.col("line").contains("owner:"))
-             .select("lookup_key", "line_no", F.lit("owner").alias("field"),
-                     _lstrip(_between_colons(F.col("line"), 1)).alias("value")))
-    org = (ip_lines.filter(F.col("line").contains("network:Org-Name:"))
-           .select("lookup_key", "line_no", F.lit("org_name").alias("field"),
-                   _lstrip(_between_colons(F.col("line"), 2)).alias("value")))
-    netname = (ip_lines.filter(F.col("line").contains("netname:"))
-               .select("lookup_key", "line_no", F.lit("netname").alias("field"),
-                       _lstrip(_between_colons(F.col("line"), 1)).alias("value")))
-    return as_rows.unionByName(owner).unionByName(org).unionByName(netname)
+
+    def field(cond: Column, name: str, value: Column) -> Column:
+        return F.when(cond, F.struct(F.lit(name).alias("field"), value.alias("value")))
+
+    found = F.array(
+        field(is_asn & ~is_blank(line) & ~line.contains("AS Name"), "as_name",
+              F.regexp_replace(line, r"^\s+|\s+$", "")),
+        field(~is_asn & line.contains("owner:"), "owner", _lstrip(_between_colons(line, 1))),
+        field(~is_asn & line.contains("network:Org-Name:"), "org_name", _lstrip(_between_colons(line, 2))),
+        field(~is_asn & line.contains("netname:"), "netname", _lstrip(_between_colons(line, 1))),
+    )
+    return (lines.select("lookup_key", "line_no", F.explode(F.filter(found, lambda x: x.isNotNull())).alias("_f"))
+            .select("lookup_key", "line_no", "_f.field", "_f.value"))
 
 
 def reply_candidates(replies: DataFrame) -> DataFrame:

@@ -34,10 +34,24 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8,
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    apply_guards(spark)
     checkpoint_root(spark)
     return spark
 
 
+def apply_guards(spark: SparkSession) -> None:
+    """Session settings the jobs rely on for correct plans.
+
+    Union output partitioning is turned off: when the children of a union
+    are shuffled separately, adaptive execution may coalesce them to
+    different partition counts while a parent still relies on the union's
+    claimed hash partitioning, and the job fails (seen on Spark 4.1 in a
+    join fed by a union of per-field branches).  With it off, Spark adds
+    the exchange it needs after a union.
+    """
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 

@@ -103,6 +103,8 @@ class Tables:
     """Lazy access to the tables of one data root, by attribute name."""
 
     def __init__(self, spark: SparkSession, root: str):
+        from netlens.session import apply_guards
+        apply_guards(spark)
         self.spark = spark
         self.root = root
 
