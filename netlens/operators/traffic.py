@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from netlens.constants import REPORT_SHIFT_HOURS
 from netlens.functions.naming import HUAWEI, MIKROTIK, VendorProfile
 from netlens.functions.timeconv import epoch_to_ntz, hour_start
+from netlens.operators.joins import broadcast_if_small
 
 _SHIFT = "CAST(18446744073709551616 AS DECIMAL(38,0))"   # 2**64: one slot per clock
 _OFFSET = "CAST(9223372036854775808 AS DECIMAL(38,0))"   # 2**63: makes any bigint value non-negative
@@ -60,7 +61,7 @@ def merge_latest(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def subscriber_items(items: DataFrame, hosts: DataFrame, profile: VendorProfile) -> DataFrame:
     """The vendor's subscriber items, labelled with host, subscriber and metric."""
-    h = hosts.filter(F.col("host").startswith(profile.host_prefix)).select("hostid", "host")
+    h = broadcast_if_small(hosts.filter(F.col("host").startswith(profile.host_prefix)).select("hostid", "host"))
     it = items.filter(F.col("name").contains(profile.name_marker))
     return (it.join(h, "hostid")
             .select(F.lit(profile.vendor).alias("vendor"), "host", "itemid", "name",
