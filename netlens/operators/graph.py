@@ -24,6 +24,8 @@ def connected_components(edges: DataFrame, scope: list[str], node: str, value: s
     router), a ``node`` and a ``value`` column.  Returns scope, node and
     ``component``.
     """
+    from netlens.session import checkpoint_root
+    checkpoint_root(edges.sparkSession)
     e = edges.select(*scope, node, value).distinct().persist()
     labels = e.select(*scope, node).distinct().withColumn("component", F.col(node))
     for round_no in range(1, max_rounds + 1):

@@ -64,30 +64,30 @@ def _clean_terse_value(value: Column) -> Column:
     return F.btrim(value, F.lit("<>"))
 
 
-def terse_fields(line: Column) -> dict[str, Column]:
-    """Name, interface, uptime and MTU of one ``print terse`` line.
+def with_terse(df: DataFrame, line: str = "line") -> DataFrame:
+    """Add name, vlan (the interface), uptime, mtu and has_name from a
+    ``print terse`` line.
 
     Among the ``key=value`` pairs the last one per key wins (so
     ``actual-mtu=`` sets the MTU).  Values lose enclosing ``<`` and ``>``,
-    the name a leading ``pppoe-``; absent keys give ``''``.
+    the name a leading ``pppoe-``; absent keys give ``''``.  The pairs are
+    extracted once per line into a column, then looked up per key.
     """
-    pairs = F.arrays_zip(
-        F.regexp_extract_all(line, F.lit(TERSE_PAIR_PATTERN), 1).alias("k"),
-        F.regexp_extract_all(line, F.lit(TERSE_PAIR_PATTERN), 2).alias("v"),
-    )
+    df = df.withColumn("_pairs", F.arrays_zip(
+        F.regexp_extract_all(F.col(line), F.lit(TERSE_PAIR_PATTERN), 1).alias("k"),
+        F.regexp_extract_all(F.col(line), F.lit(TERSE_PAIR_PATTERN), 2).alias("v")))
 
     def last(key: str) -> Column:
-        hit = F.try_element_at(F.filter(pairs, lambda p: p["k"] == key), F.lit(-1))
-        return hit["v"]
+        return F.try_element_at(F.filter("_pairs", lambda p: p["k"] == key), F.lit(-1))["v"]
 
-    name = last("name")
-    return {
-        "has_name": name.isNotNull(),
-        "name": F.coalesce(F.regexp_replace(_clean_terse_value(name), "^pppoe-", ""), F.lit("")),
-        "vlan": F.coalesce(_clean_terse_value(last("interface")), F.lit("")),
-        "uptime": F.coalesce(_clean_terse_value(last("uptime")), F.lit("")),
-        "mtu": F.coalesce(_clean_terse_value(last("mtu")), F.lit("")),
-    }
+    df = df.withColumn("_name", last("name"))
+    return (df.withColumn("has_name", F.col("_name").isNotNull())
+            .withColumn("name", F.coalesce(F.regexp_replace(_clean_terse_value(F.col("_name")), "^pppoe-", ""),
+                                           F.lit("")))
+            .withColumn("vlan", F.coalesce(_clean_terse_value(last("interface")), F.lit("")))
+            .withColumn("uptime", F.coalesce(_clean_terse_value(last("uptime")), F.lit("")))
+            .withColumn("mtu", F.coalesce(_clean_terse_value(last("mtu")), F.lit("")))
+            .drop("_pairs", "_name"))
 
 
 def terse_sessions(dense: DataFrame) -> DataFrame:
@@ -96,10 +96,8 @@ def terse_sessions(dense: DataFrame) -> DataFrame:
     ``dense`` holds non-blank lines numbered over non-blank lines only.  A
     line without any pair gives four empty strings.
     """
-    f = terse_fields(F.col("line"))
-    return (dense.filter(F.col("command") == CMD_TERSE)
-            .select(*POLL_KEY, "line_no", f["name"].alias("name"), f["vlan"].alias("vlan"),
-                    f["uptime"].alias("uptime"), f["mtu"].alias("mtu"), f["has_name"].alias("has_name")))
+    lines = dense.filter(F.col("command") == CMD_TERSE).select(*POLL_KEY, "line_no", "line")
+    return with_terse(lines).select(*POLL_KEY, "line_no", "name", "vlan", "uptime", "mtu", "has_name")
 
 
 def active_sessions(lines: DataFrame, name_field: int = 3) -> DataFrame:

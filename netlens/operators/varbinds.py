@@ -9,36 +9,38 @@ from netlens.functions.text import strip_enclosing_quotes
 from netlens.sources.captures import POLL_KEY
 
 
-def parse_varbind(line: Column) -> tuple[Column, Column, Column]:
-    """Split ``.<oid> = <TYPE>: <value>`` into (oid, value_type, value).
+def with_varbind(df: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``oid``, ``value_type`` and ``value`` parsed from ``.<oid> = <TYPE>: <value>``.
 
     The line splits at its first ``' = '``; the OID loses its leading dot.
     The right part splits at its first ``': '`` into type and value; without
     one, the type is ``''``.  One pair of enclosing quotes is removed, so
     ``""`` and ``STRING: ""`` both give ``''``.  A line without ``' = '`` has
     OID ``''``, type ``''`` and the whole line as value.
+
+    Intermediate positions are separate columns so each is computed once
+    per line (the optimizer does not re-inline an expression used twice).
     """
-    sep = F.locate(" = ", line)
-    has_sep = sep > 0
-    left = line.substr(F.lit(1), sep - 1)
-    right = line.substr(sep + 3, F.length(line))
-    oid = F.trim(F.regexp_replace(F.trim(left), r"^\.", ""))
-    colon = F.locate(": ", right)
-    value_type = F.when(colon > 0, right.substr(F.lit(1), colon - 1)).otherwise(F.lit(""))
-    raw = F.when(colon > 0, right.substr(colon + 2, F.length(right))).otherwise(right)
-    return (
-        F.when(has_sep, oid).otherwise(F.lit("")),
-        F.when(has_sep, value_type).otherwise(F.lit("")),
-        F.when(has_sep, strip_enclosing_quotes(raw)).otherwise(line),
-    )
+    text = F.col(line)
+    df = df.withColumn("_sep", F.locate(" = ", text))
+    df = df.withColumn("_rest", F.when(F.col("_sep") > 0, text.substr(F.col("_sep") + 3, F.length(text))))
+    df = df.withColumn("_colon", F.locate(": ", F.col("_rest")))
+    rest = F.col("_rest")
+    has_type = F.col("_colon") > 0
+    df = df.withColumn("_raw", F.when(has_type, rest.substr(F.col("_colon") + 2, F.length(rest))).otherwise(rest))
+    has_sep = F.col("_sep") > 0
+    return (df.withColumn("oid", F.when(has_sep, F.trim(F.regexp_replace(
+                F.trim(text.substr(F.lit(1), F.col("_sep") - 1)), r"^\.", ""))).otherwise(F.lit("")))
+            .withColumn("value_type", F.when(has_sep & has_type, rest.substr(F.lit(1), F.col("_colon") - 1))
+                        .otherwise(F.lit("")))
+            .withColumn("value", F.when(has_sep, strip_enclosing_quotes(F.col("_raw"))).otherwise(text))
+            .drop("_sep", "_rest", "_colon", "_raw"))
 
 
 def snmp_varbinds(lines: DataFrame) -> DataFrame:
     """One row per line of every ``snmpwalk`` capture."""
-    oid, value_type, value = parse_varbind(F.col("line"))
-    return (lines.filter(F.col("command").startswith("snmpwalk"))
-            .select(*POLL_KEY, "command", "line_no",
-                    oid.alias("oid"), value_type.alias("value_type"), value.alias("value")))
+    walks = lines.filter(F.col("command").startswith("snmpwalk")).select(*POLL_KEY, "command", "line_no", "line")
+    return with_varbind(walks).select(*POLL_KEY, "command", "line_no", "oid", "value_type", "value")
 
 
 def oid_index(oid: Column, parts: int) -> Column:

@@ -7,10 +7,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netlens.constants import CMD_LOGIN, CMD_TERSE, HUAWEI_PREFIX, MIKROTIK_PREFIX
+from netlens.constants import CMD_TERSE, HUAWEI_PREFIX, MIKROTIK_PREFIX
 from netlens.operators.sessions import (HUAWEI_SESSION_COMMANDS, assemble_sessions,
                                         terse_sessions)
-from netlens.operators.varbinds import snmp_varbinds, walk_values
+from netlens.operators.varbinds import snmp_varbinds
 from netlens.sources.captures import (POLL_KEY, capture_lines, dense_lines, latest_captures)
 from netlens.sources.tables import Tables
 
@@ -30,21 +30,46 @@ def mikrotik_terse(t: Tables) -> DataFrame:
     return terse_sessions(dense_lines(latest))
 
 
-def presence(t: Tables) -> DataFrame:
+def session_captures(t: Tables) -> DataFrame:
+    """Latest session captures of both vendors from one read of ``captures``.
+
+    Huawei routers contribute their four session walks, MikroTik routers
+    their ``print terse`` listing.  Queries that need both vendors derive
+    their branches from this one DataFrame, so the capture scan and its
+    shuffle are planned once and reused by both branches.
+    """
+    hw = F.col("device_id").startswith(HUAWEI_PREFIX) & F.col("command").isin(list(HUAWEI_SESSION_COMMANDS))
+    mk = F.col("device_id").startswith(MIKROTIK_PREFIX) & (F.col("command") == CMD_TERSE)
+    return latest_captures(t.captures.filter(hw | mk), t.polls)
+
+
+def both_vendor_sessions(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """(Huawei sessions, MikroTik terse rows) from one capture read."""
+    caps = session_captures(t)
+    hw = caps.filter(F.col("device_id").startswith(HUAWEI_PREFIX))
+    mk = caps.filter(F.col("device_id").startswith(MIKROTIK_PREFIX))
+    return assemble_sessions(snmp_varbinds(capture_lines(hw))), terse_sessions(dense_lines(mk))
+
+
+def presence_from(hw_sessions: DataFrame, mk_terse: DataFrame) -> DataFrame:
     """Subscribers present at every valid poll of both vendors.
 
-    Huawei: the login values of the login walk (last line per index);
-    MikroTik: the names of ``print terse`` lines that carry a name pair.
-    Columns: device_id, poll_ts, subscriber, sessions (indexes or lines).
+    Huawei: the login of each index of the login walk (last line per
+    index); MikroTik: the names of ``print terse`` lines that carry a name
+    pair.  Columns: device_id, poll_ts, subscriber, sessions (indexes or
+    lines carrying it).
     """
-    logins = walk_values(huawei_varbinds(t, [CMD_LOGIN]), CMD_LOGIN)
-    hw = (logins.groupBy(*POLL_KEY, F.col("value").alias("subscriber"))
+    hw = (hw_sessions.groupBy(*POLL_KEY, F.col("login").alias("subscriber"))
           .agg(F.count(F.lit(1)).alias("sessions")))
-    mk = (mikrotik_terse(t).filter(F.col("has_name"))
+    mk = (mk_terse.filter(F.col("has_name"))
           .groupBy(*POLL_KEY, F.col("name").alias("subscriber"))
           .agg(F.count(F.lit(1)).alias("sessions")))
     return hw.unionByName(mk)
 
 
+def presence(t: Tables) -> DataFrame:
+    return presence_from(*both_vendor_sessions(t))
+
+
 def tables(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)

@@ -10,7 +10,8 @@ from netlens.operators import presence as pr
 from netlens.operators.sessions import (HUAWEI_SESSION_COMMANDS, active_sessions as parse_active,
                                         session_csv_lines)
 from netlens.operators.varbinds import walk_values
-from netlens.plans.inputs import huawei_sessions, huawei_varbinds, mikrotik_terse, presence
+from netlens.plans.inputs import (both_vendor_sessions, huawei_sessions, huawei_varbinds, mikrotik_terse,
+                                  presence, presence_from)
 from netlens.sources.captures import POLL_KEY, all_lines, latest_captures
 from netlens.sources.tables import Tables
 
@@ -92,10 +93,10 @@ def mikrotik_presence_sync(spark: SparkSession, root: str) -> DataFrame:
     return pr.mikrotik_online_table(mikrotik_terse(t), t.polls, MIKROTIK_PREFIX)
 
 
-def drop_events(t: Tables) -> DataFrame:
+def drop_events_from(hw_sessions: DataFrame, mk_terse: DataFrame, polls: DataFrame) -> DataFrame:
     """Drops of both vendors: device_id, subscriber, dropped_after, next_poll."""
-    hw = pr.huawei_drop_events(_huawei_snapshots(t), pr.poll_sequence(t.polls, HUAWEI_PREFIX))
-    mk = pr.mikrotik_drop_events(_mikrotik_snapshots(t), pr.poll_sequence(t.polls, MIKROTIK_PREFIX))
+    hw = pr.huawei_drop_events(pr.huawei_snapshots(hw_sessions), pr.poll_sequence(polls, HUAWEI_PREFIX))
+    mk = pr.mikrotik_drop_events(pr.mikrotik_snapshots(mk_terse), pr.poll_sequence(polls, MIKROTIK_PREFIX))
     return (hw.select("device_id", F.col("login").alias("subscriber"),
                       F.col("offline_start").alias("dropped_after"), F.col("detected_at").alias("next_poll"))
             .unionByName(mk.select("device_id", F.col("name").alias("subscriber"),
@@ -103,6 +104,10 @@ def drop_events(t: Tables) -> DataFrame:
                                    F.col("missed_at").alias("next_poll"))))
 
 
+def drop_events(t: Tables) -> DataFrame:
+    return drop_events_from(*both_vendor_sessions(t), t.polls)
+
+
 def daily_drop_counts(spark: SparkSession, root: str) -> DataFrame:
     """Drops and distinct dropped subscribers per router and UTC day."""
     d = drop_events(Tables(spark, root))
@@ -121,7 +126,8 @@ def flapping_subscribers(spark: SparkSession, root: str) -> DataFrame:
 def reconnect_gaps(spark: SparkSession, root: str) -> DataFrame:
     """When each drop came back on the same router, and after how long."""
     t = Tables(spark, root)
-    return pr.reconnect_gaps(drop_events(t), presence(t))
+    hw, mk = both_vendor_sessions(t)
+    return pr.reconnect_gaps(drop_events_from(hw, mk, t.polls), presence_from(hw, mk))
 
 
 def session_episodes(spark: SparkSession, root: str) -> DataFrame:
@@ -157,28 +163,39 @@ def concurrent_logins(spark: SparkSession, root: str) -> DataFrame:
 
 
 def online_counts_per_poll(spark: SparkSession, root: str) -> DataFrame:
-    """Sessions and distinct subscribers at every valid poll with the session capture."""
+    """Sessions and distinct subscribers at every valid poll with the session capture.
+
+    Huawei: distinct indexes of the login walk and distinct logins (last
+    line per index).  MikroTik: ``print terse`` lines containing ``name=``
+    and distinct names.  Two aggregates, both clustered on the poll key the
+    capture pipeline is already partitioned by; a poll whose capture is
+    empty still gets a row of zeros.
+    """
+    from netlens.functions.text import body_lines, is_blank
+    from netlens.operators.sessions import with_terse
+    from netlens.operators.varbinds import oid_index, with_varbind
     t = Tables(spark, root)
-    hw_latest = latest_captures(t.captures, t.polls, commands=[CMD_LOGIN], device_prefix=HUAWEI_PREFIX)
-    mk_latest = latest_captures(t.captures, t.polls, commands=[CMD_TERSE], device_prefix=MIKROTIK_PREFIX)
-    hw_polls = hw_latest.select(*POLL_KEY)
-    mk_polls = mk_latest.select(*POLL_KEY)
-    from netlens.operators.varbinds import snmp_varbinds
-    from netlens.sources.captures import capture_lines, dense_lines
-    from netlens.operators.sessions import terse_sessions as parse_terse
-    logins = walk_values(snmp_varbinds(capture_lines(hw_latest)), CMD_LOGIN)
-    hw_counts = (logins.groupBy(*POLL_KEY)
-                 .agg(F.countDistinct("index").alias("sessions"), F.countDistinct("value").alias("subscribers")))
-    dense = dense_lines(mk_latest)
-    terse = parse_terse(dense).join(dense.select(*POLL_KEY, "line_no", "line"), [*POLL_KEY, "line_no"])
-    mk_counts = (terse.groupBy(*POLL_KEY)
-                 .agg(F.sum(F.when(F.col("line").contains("name="), 1).otherwise(0)).cast("bigint").alias("sessions"),
-                      F.countDistinct(F.when(F.col("has_name"), F.col("name"))).alias("subscribers")))
-    hw = hw_polls.join(hw_counts, POLL_KEY, "left")
-    mk = mk_polls.join(mk_counts, POLL_KEY, "left")
-    return (hw.unionByName(mk)
-            .select(*POLL_KEY, F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"),
-                    F.coalesce("subscribers", F.lit(0)).cast("bigint").alias("subscribers")))
+    hw = F.col("device_id").startswith(HUAWEI_PREFIX) & (F.col("command") == CMD_LOGIN)
+    mk = F.col("device_id").startswith(MIKROTIK_PREFIX) & (F.col("command") == CMD_TERSE)
+    latest = latest_captures(t.captures.filter(hw | mk), t.polls)
+    lines = (latest.select(*POLL_KEY, "command", F.posexplode_outer(body_lines(F.col("body"))).alias("pos", "line"))
+             .withColumn("line", F.when(~is_blank(F.col("line")), F.col("line"))))
+    is_hw = F.col("command") == CMD_LOGIN
+    walk = with_varbind(lines.filter(is_hw))
+    terse = with_terse(lines.filter(~is_hw))
+    keyed = (walk.select(*POLL_KEY, "pos", F.when(F.col("line").isNotNull() & (F.col("oid") != ""),
+                                                   oid_index(F.col("oid"), 1)).alias("_key"),
+                         F.col("value").alias("_subscriber"), F.lit(True).alias("_session"))
+             .unionByName(terse.select(*POLL_KEY, "pos",
+                                       F.when(F.col("line").isNotNull(), F.col("pos").cast("string")).alias("_key"),
+                                       F.when(F.col("has_name"), F.col("name")).alias("_subscriber"),
+                                       F.coalesce(F.col("line").contains("name="), F.lit(False)).alias("_session"))))
+    per_key = (keyed.groupBy(*POLL_KEY, "_key")
+               .agg(F.max_by("_subscriber", "pos").alias("_subscriber"), F.max("_session").alias("_session")))
+    return (per_key.groupBy(*POLL_KEY)
+            .agg(F.sum(F.when(F.col("_key").isNotNull() & F.col("_session"), 1).otherwise(0)).cast("bigint")
+                 .alias("sessions"),
+                 F.countDistinct(F.when(F.col("_key").isNotNull(), F.col("_subscriber"))).alias("subscribers")))
 
 
 def index_reuse(spark: SparkSession, root: str) -> DataFrame:
