@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from netlens.constants import REPORT_SHIFT_HOURS
 from netlens.functions.naming import HUAWEI, MIKROTIK, VendorProfile
@@ -108,6 +109,14 @@ def traffic_report(history: DataFrame, items: DataFrame, hosts: DataFrame,
     return subscriber_traffic(labelled, profile)
 
 
+def traffic_table_schema(profile: VendorProfile) -> T.StructType:
+    """Schema of a vendor's stored traffic table."""
+    return T.StructType(
+        [T.StructField("host", T.StringType()), T.StructField("subscriber", T.StringType())]
+        + [T.StructField(m, T.LongType()) for m in profile.metric_columns]
+        + [T.StructField("latest_timestamp", T.TimestampNTZType())])
+
+
 def order_by_freshness(traffic: DataFrame) -> DataFrame:
     """Freshest first; ties broken by subscriber."""
     return traffic.orderBy(F.col("latest_timestamp").desc(), F.col("subscriber").asc())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from netlens.constants import (CMD_ENT_NAME, CMD_IF_ALIAS, CMD_IF_NAME, CMD_LOGIN, CMD_OPTICAL_RX,
                                CMD_OPTICAL_TX, CMD_PPPOE_STATISTICS, CMD_SERVERS, CMD_TERSE,
@@ -11,10 +12,9 @@ from netlens.constants import (CMD_ENT_NAME, CMD_IF_ALIAS, CMD_IF_NAME, CMD_LOGI
 from netlens.operators import discovery as dv
 from netlens.operators import gauges as gg
 from netlens.operators.sessions import assemble_sessions
-from netlens.operators.varbinds import snmp_varbinds
 from netlens.plans.inputs import huawei_varbinds
 from netlens.sinks.store import append_rows, create_table_if_absent, write_text_groups
-from netlens.sources.captures import POLL_KEY, all_lines, dense_lines, latest_captures, valid_polls
+from netlens.sources.captures import POLL_KEY, all_lines, dense_lines, latest_captures
 from netlens.sources.tables import Tables
 
 
@@ -44,7 +44,11 @@ def vlan_discovery_serve(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.countDistinct("poll_ts").alias("copies"), F.max("poll_ts").alias("last_poll")))
 
 
-VLAN_TABLE_DDL = "device_id string, poll_ts timestamp_ntz, snmp_index_vla string, if_alias string, vlan string"
+VLAN_TABLE_SCHEMA = T.StructType([T.StructField("device_id", T.StringType()),
+                                  T.StructField("poll_ts", T.TimestampNTZType()),
+                                  T.StructField("snmp_index_vla", T.StringType()),
+                                  T.StructField("if_alias", T.StringType()),
+                                  T.StructField("vlan", T.StringType())])
 
 
 def run_vlan_discovery(spark: SparkSession, root: str, table_path: str, documents_path: str) -> DataFrame:
@@ -53,8 +57,7 @@ def run_vlan_discovery(spark: SparkSession, root: str, table_path: str, document
     The table is created if absent and rows are appended without
     de-duplication (reruns append again, as the discovery reader expects).
     """
-    from pyspark.sql.types import _parse_datatype_string
-    create_table_if_absent(spark, table_path, _parse_datatype_string(VLAN_TABLE_DDL))
+    create_table_if_absent(spark, table_path, VLAN_TABLE_SCHEMA)
     rows = vlan_discovery(spark, root)
     append_rows(rows, table_path)
     vlan_discovery_documents(spark, root).write.mode("errorifexists").parquet(documents_path)

@@ -5,14 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netlens.constants import CMD_ACTIVE, CMD_LOGIN, CMD_TERSE, HUAWEI_PREFIX, MIKROTIK_PREFIX
+from netlens.constants import (CMD_ACTIVE, CMD_LOGIN, CMD_TERSE, HUAWEI_PREFIX, MIKROTIK_PREFIX,
+                               OID_SESSION_LOGIN, OID_VLAN_PPPOE_TOTAL)
+from netlens.functions.text import body_lines, is_blank
 from netlens.operators import presence as pr
-from netlens.operators.sessions import (HUAWEI_SESSION_COMMANDS, active_sessions as parse_active,
-                                        session_csv_lines)
-from netlens.operators.varbinds import walk_values
+from netlens.operators.analytics import drop_features, drop_risk, train_drop_model
+from netlens.operators.analytics import session_count_forecast as forecast_sessions
+from netlens.operators.graph import connected_components
+from netlens.operators.sessions import HUAWEI_SESSION_COMMANDS, session_csv_lines, with_terse
+from netlens.operators.sessions import active_sessions as parse_active
+from netlens.operators.traffic import all_subscriber_items
+from netlens.operators.varbinds import oid_column as select_subtree
+from netlens.operators.varbinds import oid_index, with_varbind
+from netlens.operators.varbinds import snmp_varbinds as parse_varbinds
 from netlens.plans.inputs import (both_vendor_sessions, huawei_sessions, huawei_varbinds, mikrotik_terse,
                                   presence, presence_from)
 from netlens.sources.captures import POLL_KEY, all_lines, latest_captures
+from netlens.sources.captures import capture_lines as split_capture_lines
 from netlens.sources.tables import Tables
 
 
@@ -171,9 +180,6 @@ def online_counts_per_poll(spark: SparkSession, root: str) -> DataFrame:
     capture pipeline is already partitioned by; a poll whose capture is
     empty still gets a row of zeros.
     """
-    from netlens.functions.text import body_lines, is_blank
-    from netlens.operators.sessions import with_terse
-    from netlens.operators.varbinds import oid_index, with_varbind
     t = Tables(spark, root)
     hw = F.col("device_id").startswith(HUAWEI_PREFIX) & (F.col("command") == CMD_LOGIN)
     mk = F.col("device_id").startswith(MIKROTIK_PREFIX) & (F.col("command") == CMD_TERSE)
@@ -217,22 +223,18 @@ def address_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def capture_lines(spark: SparkSession, root: str) -> DataFrame:
     """Numbered non-blank lines of every landed command output of a valid poll."""
-    from netlens.sources.captures import capture_lines as split_lines
     t = Tables(spark, root)
-    return split_lines(latest_captures(t.captures, t.polls))
+    return split_capture_lines(latest_captures(t.captures, t.polls))
 
 
 def snmp_varbinds(spark: SparkSession, root: str) -> DataFrame:
     """Every SNMP walk dump of a valid poll as OID, value type and value."""
-    from netlens.operators.varbinds import snmp_varbinds as parse
-    from netlens.sources.captures import capture_lines as split_lines
     t = Tables(spark, root)
-    return parse(split_lines(latest_captures(t.captures, t.polls, command_prefix="snmpwalk")))
+    return parse_varbinds(split_capture_lines(latest_captures(t.captures, t.polls, command_prefix="snmpwalk")))
 
 
 def shared_address_groups(spark: SparkSession, root: str) -> DataFrame:
     """Huawei logins linked through shared IP addresses, as connected groups."""
-    from netlens.operators.graph import connected_components
     s = huawei_sessions(Tables(spark, root)).filter(F.col("ip_address") != "")
     labels = connected_components(s, ["device_id"], "login", "ip_address")
     sizes = labels.groupBy("device_id", "component").agg(F.count(F.lit(1)).alias("size"))
@@ -243,7 +245,6 @@ def shared_address_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def presence_traffic_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Subscribers seen online without traffic items, and monitored ones never seen online."""
-    from netlens.operators.traffic import all_subscriber_items
     t = Tables(spark, root)
     seen = presence(t).select("device_id", "subscriber").distinct().withColumn("_side", F.lit(1))
     monitored = (all_subscriber_items(t.zbx_items, t.zbx_hosts)
@@ -257,8 +258,6 @@ def presence_traffic_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 def oid_column(spark: SparkSession, root: str) -> DataFrame:
     """The login subtree keyed by one component and the VLAN-total subtree by three."""
-    from netlens.constants import OID_SESSION_LOGIN, OID_VLAN_PPPOE_TOTAL
-    from netlens.operators.varbinds import oid_column as select_subtree
     vb = snmp_varbinds(spark, root)
     login = select_subtree(vb, OID_SESSION_LOGIN, 1)
     totals = select_subtree(vb, OID_VLAN_PPPOE_TOTAL, 3)
@@ -267,14 +266,12 @@ def oid_column(spark: SparkSession, root: str) -> DataFrame:
 
 def session_count_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next-day online session count per router and poll hour."""
-    from netlens.operators.analytics import session_count_forecast as forecast
-    return forecast(online_counts_per_poll(spark, root))
+    return forecast_sessions(online_counts_per_poll(spark, root))
 
 
 def drop_risk_model(spark: SparkSession, root: str) -> DataFrame:
     """Drop probability at the next poll for every subscriber online now,
     from a logistic regression over the presence history."""
-    from netlens.operators.analytics import drop_features, drop_risk, train_drop_model
     t = Tables(spark, root)
     features = drop_features(presence(t), pr.poll_sequence(t.polls)).persist()
     model = train_drop_model(features)

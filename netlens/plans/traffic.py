@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from netlens.functions.naming import HUAWEI, MIKROTIK, VendorProfile
 from netlens.operators import traffic as tr
+from netlens.operators.analytics import cluster_subscribers, traffic_profiles
+from netlens.operators.analytics import traffic_anomaly_scores as anomaly_scores
 from netlens.sinks.store import VersionedStore
 from netlens.sources.tables import Tables
 
@@ -46,13 +47,6 @@ def mikrotik_traffic_report(spark: SparkSession, root: str) -> DataFrame:
     return tr.order_by_freshness(_report(spark, root, MIKROTIK))
 
 
-def traffic_table_schema(profile: VendorProfile) -> T.StructType:
-    return T.StructType(
-        [T.StructField("host", T.StringType()), T.StructField("subscriber", T.StringType())]
-        + [T.StructField(m, T.LongType()) for m in profile.metric_columns]
-        + [T.StructField("latest_timestamp", T.TimestampNTZType())])
-
-
 def run_traffic_report(spark: SparkSession, root: str, target: str, profile: VendorProfile,
                        version: int | None = None) -> DataFrame:
     """Upsert the vendor's report into the traffic table at ``target``.
@@ -62,7 +56,7 @@ def run_traffic_report(spark: SparkSession, root: str, target: str, profile: Ven
     Returns the published table, freshest first.
     """
     store = VersionedStore(spark, target)
-    current = store.read("traffic", traffic_table_schema(profile))
+    current = store.read("traffic", tr.traffic_table_schema(profile))
     updated = tr.upsert_by_key(current, _report(spark, root, profile), ["host", "subscriber"])
     latest = store.latest_version()
     version = (0 if latest is None else latest + 1) if version is None else version
@@ -116,14 +110,12 @@ def monitored_subscribers(spark: SparkSession, root: str) -> DataFrame:
 
 def traffic_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     """Robust z-score of every sample against its item's usual level."""
-    from netlens.operators.analytics import traffic_anomaly_scores as scores
     t = Tables(spark, root)
-    return scores(t.history_uint, t.zbx_items)
+    return anomaly_scores(t.history_uint, t.zbx_items)
 
 
 def subscriber_traffic_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Usage segments of subscribers from volume and hourly download shape."""
-    from netlens.operators.analytics import cluster_subscribers, traffic_profiles
     t = Tables(spark, root)
     profiles = traffic_profiles(t.history_uint, tr.all_subscriber_items(t.zbx_items, t.zbx_hosts)).persist()
     return cluster_subscribers(profiles)

@@ -22,13 +22,6 @@ LATEST_SCHEMA = T.StructType([T.StructField("itemid", T.LongType()), T.StructFie
                               T.StructField("value", T.LongType())])
 
 
-def traffic_table_schema(profile: VendorProfile) -> T.StructType:
-    return T.StructType(
-        [T.StructField("host", T.StringType()), T.StructField("subscriber", T.StringType())]
-        + [T.StructField(m, T.LongType()) for m in profile.metric_columns]
-        + [T.StructField("latest_timestamp", T.TimestampNTZType())])
-
-
 def apply_history_batch(spark: SparkSession, store: VersionedStore, batch: DataFrame, batch_id: int,
                         items: DataFrame, hosts: DataFrame, profile: VendorProfile) -> None:
     """Fold one batch of history rows into the stored state and traffic table."""
@@ -42,7 +35,7 @@ def apply_history_batch(spark: SparkSession, store: VersionedStore, batch: DataF
     touched = (batch_latest.join(labelled, "itemid").select("host", "subscriber").distinct())
     subscriber_items = labelled.join(touched, ["host", "subscriber"], "left_semi")
     updates = tr.subscriber_traffic(tr.label_samples(merged, subscriber_items), profile)
-    current = store.read("traffic", traffic_table_schema(profile))
+    current = store.read("traffic", tr.traffic_table_schema(profile))
     table = tr.upsert_by_key(current, updates, ["host", "subscriber"])
     store.commit(batch_id, {"latest": merged, "traffic": table})
 
@@ -68,4 +61,4 @@ def traffic_stream(spark: SparkSession, source: str, items: DataFrame, hosts: Da
     run_until_caught_up(start_traffic_stream(spark, source, items, hosts, profile, root,
                                              max_files_per_trigger=max_files_per_trigger))
     store = VersionedStore(spark, f"{root}/state")
-    return tr.order_by_freshness(store.read("traffic", traffic_table_schema(profile)))
+    return tr.order_by_freshness(store.read("traffic", tr.traffic_table_schema(profile)))
