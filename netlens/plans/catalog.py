@@ -51,6 +51,7 @@ QUERIES = {
     "optical_port_discovery": discovery.optical_port_discovery,
     "optical_port_documents": discovery.optical_port_documents,
     "pppoe_server_discovery": discovery.pppoe_server_discovery,
+    "pppoe_server_documents": discovery.pppoe_server_documents,
     "optical_power_readings": discovery.optical_power_readings,
     "optical_power_daily": discovery.optical_power_daily,
     "vlan_session_gauges": discovery.vlan_session_gauges,

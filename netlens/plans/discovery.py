@@ -148,3 +148,11 @@ def vlan_gauge_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Router per-VLAN totals against sessions counted from the session walks."""
     vb = huawei_varbinds(Tables(spark, root), [CMD_VLAN_TOTAL, CMD_LOGIN, CMD_VLAN])
     return gg.vlan_gauge_reconciliation(vb, assemble_sessions(vb))
+
+
+def pppoe_server_documents(spark: SparkSession, root: str) -> DataFrame:
+    """PPPoE servers as one bare-array discovery document per MikroTik poll."""
+    t = Tables(spark, root)
+    latest = latest_captures(t.captures, t.polls, commands=[CMD_SERVERS], device_prefix=MIKROTIK_PREFIX)
+    rows = dv.pppoe_servers(dense_lines(latest))
+    return dv.lld_documents(rows, latest.select(*POLL_KEY), dv.SERVER_MACROS, wrap=False, order="bee_id")

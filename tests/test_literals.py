@@ -222,3 +222,14 @@ def test_lld_document_for_poll_without_rows(spark):
                                      "if_alias string, vlan string")
     assert dv.lld_documents(rows, polls, dv.VLAN_MACROS).first().json == '{"data":[]}'
     assert dv.lld_documents(rows, polls, dv.VLAN_MACROS, wrap=False).first().json == "[]"
+
+
+def test_server_document_is_valid_json(spark):
+    import json
+    body = ' 0    service-name="svc a" interface=vlan10 max-mtu=1480\n 1    service-name=b interface=vlan11 max-mtu=1'
+    d = dense_lines(captures_of(spark, [(CMD_SERVERS, body)], device="mk-bng-00002"))
+    polls = d.select("device_id", "poll_ts").distinct()
+    doc = json.loads(dv.lld_documents(dv.pppoe_servers(d), polls, dv.SERVER_MACROS, wrap=False, order="bee_id")
+                     .first().json)
+    assert doc == [{"{#BEEID}": "1", "{#SERVICENAME}": "svca", "{#SERVICEINTERFACE}": "vlan10"},
+                   {"{#BEEID}": "2", "{#SERVICENAME}": "b", "{#SERVICEINTERFACE}": "vlan11"}]
