@@ -9,13 +9,15 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, shuffle_partitions: int = 8,
-                  app_name: str = "netlens", checkpoint_dir: str | None = None) -> SparkSession:
+                  app_name: str = "netlens", checkpoint_dir: str | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Return a session configured the way the jobs expect.
 
     Adaptive execution re-plans joins at run time (broadcasting a side only
     once its real size is known), coalesces small shuffle partitions and
     splits skewed ones.  Times are UTC.  The web UI stays off.
-    ``checkpoint_dir`` is used only when the cluster names none.
+    ``checkpoint_dir`` is used only when the cluster names none;
+    ``driver_memory`` matters in local mode, where the driver runs the tasks.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -32,6 +34,8 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8,
     )
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     apply_guards(spark)

@@ -23,15 +23,19 @@ def test_forecast_follows_a_linear_trend(spark):
     assert math.isclose(r[0].predicted_sessions, 30.0) and math.isclose(r[0].trend_per_day, 2.0)
 
 
-def test_anomaly_score_matches_numpy(spark):
+def test_anomaly_score_matches_brute_force(spark):
     values = [100, 101, 99, 102, 98, 100, 5000]
     history = spark.createDataFrame([(7, i, v) for i, v in enumerate(values)], SCHEMAS["history_uint"])
     items = spark.createDataFrame([(7, 1, "Cliente a: Bits received")], SCHEMAS["zbx_items"])
     got = {r.clock: (r.score, r.is_anomaly) for r in an.traffic_anomaly_scores(history, items).collect()}
-    med = np.median(values)
-    mad = np.median(np.abs(np.array(values) - med))
+    ordered = np.sort(values)
+
+    def nearest_rank(q):
+        return ordered[max(1, math.ceil(q * len(ordered))) - 1]
+
+    med, iqr = nearest_rank(0.5), nearest_rank(0.75) - nearest_rank(0.25)
     for clock, v in enumerate(values):
-        assert math.isclose(got[clock][0], abs(v - med) / (1.4826 * mad))
+        assert math.isclose(got[clock][0], abs(v - med) / (iqr / 1.349))
     assert [c for c, (_, flag) in got.items() if flag] == [6]
 
 
