@@ -103,9 +103,13 @@ def mikrotik_presence_sync(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_events_from(hw_sessions: DataFrame, mk_terse: DataFrame, polls: DataFrame) -> DataFrame:
-    """Drops of both vendors: device_id, subscriber, dropped_after, next_poll."""
-    hw = pr.huawei_drop_events(pr.huawei_snapshots(hw_sessions), pr.poll_sequence(polls, HUAWEI_PREFIX))
-    mk = pr.mikrotik_drop_events(pr.mikrotik_snapshots(mk_terse), pr.poll_sequence(polls, MIKROTIK_PREFIX))
+    """Drops of both vendors: device_id, subscriber, dropped_after, next_poll.
+
+    One poll sequence serves both vendors (it is per router anyway).
+    """
+    sequence = pr.poll_sequence(polls)
+    hw = pr.huawei_drop_events(pr.huawei_snapshots(hw_sessions), sequence)
+    mk = pr.mikrotik_drop_events(pr.mikrotik_snapshots(mk_terse), sequence)
     return (hw.select("device_id", F.col("login").alias("subscriber"),
                       F.col("offline_start").alias("dropped_after"), F.col("detected_at").alias("next_poll"))
             .unionByName(mk.select("device_id", F.col("name").alias("subscriber"),
