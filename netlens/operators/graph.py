@@ -29,6 +29,7 @@ def connected_components(edges: DataFrame, scope: list[str], node: str, value: s
     checkpoint_root(edges.sparkSession)
     e = edges.select(*scope, node, value).distinct().persist()
     labels = e.select(*scope, node).distinct().withColumn("component", F.col(node))
+    cached = None
     for round_no in range(1, max_rounds + 1):
         by_value = (e.join(labels, [*scope, node])
                     .groupBy(*scope, value).agg(F.min("component").alias("_c")))
@@ -42,6 +43,9 @@ def connected_components(edges: DataFrame, scope: list[str], node: str, value: s
         else:
             updated = updated.persist()
         moved = updated.filter(F.col("_moved")).limit(1).count()
+        if cached is not None:
+            cached.unpersist()
+        cached = updated if updated.is_cached else None
         labels = updated.select(*scope, node, "component")
         if moved == 0:
             break
