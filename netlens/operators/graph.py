@@ -19,35 +19,40 @@ from netlens.session import checkpoint_root
 
 
 def connected_components(edges: DataFrame, scope: list[str], node: str, value: str,
-                         max_rounds: int = 200, checkpoint_every: int = 4) -> DataFrame:
+                         max_rounds: int = 200) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``edges`` has ``scope`` columns (components never cross a scope, e.g. a
     router), a ``node`` and a ``value`` column.  Returns scope, node and
     ``component``.
+
+    Each round takes the smallest label two hops away (node -> value ->
+    node), then jumps once more through the label table (a node takes the
+    label of its label), which shortens long chains geometrically.  The
+    label table (one row per node) is checkpointed every round, so each
+    round's plan has constant size and a lost executor recomputes at most
+    one round.
     """
     checkpoint_root(edges.sparkSession)
-    e = edges.select(*scope, node, value).distinct().persist()
-    labels = e.select(*scope, node).distinct().withColumn("component", F.col(node))
-    cached = None
-    for round_no in range(1, max_rounds + 1):
+    e = edges.select(*scope, node, value).distinct().checkpoint(eager=True)
+    labels = e.select(*scope, node).distinct().withColumn("component", F.col(node)).checkpoint(eager=True)
+    for _ in range(max_rounds):
         by_value = (e.join(labels, [*scope, node])
                     .groupBy(*scope, value).agg(F.min("component").alias("_c")))
         proposed = (e.join(by_value, [*scope, value])
                     .groupBy(*scope, node).agg(F.min("_c").alias("_p")))
-        updated = (labels.join(proposed, [*scope, node], "left")
-                   .select(*scope, node, F.least(F.col("component"), F.coalesce("_p", "component")).alias("component"),
-                           (F.col("_p") < F.col("component")).alias("_moved")))
-        if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint(eager=True)
-        else:
-            updated = updated.persist()
-        moved = updated.filter(F.col("_moved")).limit(1).count()
-        if cached is not None:
-            cached.unpersist()
-        cached = updated if updated.is_cached else None
-        labels = updated.select(*scope, node, "component")
+        stepped = (labels.join(proposed, [*scope, node], "left")
+                   .select(*scope, node, F.col("component").alias("_old"),
+                           F.least(F.col("component"), F.coalesce("_p", "component")).alias("component"))
+                   .persist())
+        roots = stepped.select(*scope, F.col(node).alias("component"), F.col("component").alias("_jump"))
+        jumped = (stepped.join(roots, [*scope, "component"], "left")
+                  .select(*scope, node, "_old",
+                          F.least(F.col("component"), F.coalesce("_jump", "component")).alias("component"))
+                  .checkpoint(eager=True))
+        stepped.unpersist()
+        moved = jumped.filter(F.col("component") < F.col("_old")).limit(1).count()
+        labels = jumped.select(*scope, node, "component")
         if moved == 0:
             break
-    e.unpersist()
     return labels
