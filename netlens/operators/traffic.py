@@ -139,11 +139,12 @@ def top_download_subscribers(traffic: DataFrame, n: int = 10) -> DataFrame:
 def stale_items(history: DataFrame, labelled_items: DataFrame, idle_seconds: int = 86400) -> DataFrame:
     """Subscriber items without a sample in the last ``idle_seconds`` of the data.
 
-    The reference time is the largest clock in the history, evaluated once
-    as a scalar subquery.
+    The reference time is the largest clock in the history, taken as a
+    scalar subquery over the per-item maxima (the same aggregate, so its
+    shuffle is reused instead of scanning the history again).
     """
-    reference = history.agg(F.max("clock")).scalar()
     last = history.groupBy("itemid").agg(F.max("clock").alias("last_clock"))
+    reference = last.agg(F.max("last_clock")).scalar()
     return (labelled_items.select("host", "itemid", "name").distinct()
             .join(last, "itemid", "left")
             .filter(F.col("last_clock").isNull() | (F.col("last_clock") < reference - F.lit(idle_seconds)))
@@ -196,10 +197,11 @@ def history_duplicates(history: DataFrame) -> DataFrame:
 def frequent_items(history: DataFrame, support: float = 0.01) -> DataFrame:
     """Items producing at least ``support`` of all history rows.
 
-    Counts are exact hash-aggregate counts; the total is a scalar subquery.
+    Counts are exact hash-aggregate counts; the total is a scalar subquery
+    summing them, so the history is aggregated once.
     """
-    total = history.agg(F.count(F.lit(1))).scalar()
     counts = history.groupBy("itemid").agg(F.count(F.lit(1)).alias("rows"))
+    total = counts.agg(F.sum("rows")).scalar()
     return (counts.filter(F.col("rows") >= total * F.lit(support))
             .select("itemid", "rows", (F.col("rows") / total).cast("double").alias("share")))
 
