@@ -233,3 +233,26 @@ def test_server_document_is_valid_json(spark):
                      .first().json)
     assert doc == [{"{#BEEID}": "1", "{#SERVICENAME}": "svca", "{#SERVICEINTERFACE}": "vlan10"},
                    {"{#BEEID}": "2", "{#SERVICENAME}": "b", "{#SERVICEINTERFACE}": "vlan11"}]
+
+
+def test_capture_validation_rules(spark):
+    from netlens.operators.health import validate_captures
+    t1 = T0 + dt.timedelta(seconds=5)
+    polls = spark.createDataFrame([("hw-1", T0, True), ("hw-1", T0, True), ("hw-2", T0, False)], SCHEMAS["polls"])
+    caps = spark.createDataFrame([
+        ("hw-1", T0, "a", "x", T0), ("hw-1", T0, "a", "x", t1),          # older copy, newest copy
+        ("hw-1", T0, "b", "y", T0), ("hw-1", T0, "b", "y", T0),          # identical rows
+        ("hw-1", T0, "c", "p", T0), ("hw-1", T0, "c", "q", T0),          # same time, different bodies
+        ("hw-1", T0, "d", None, T0),
+        ("hw-1", T0, "e", "Timeout: No Response from 192.0.2.1", T0),
+        ("hw-2", T0, "a", "x", T0),
+        ("hw-3", T0, "a", "x", T0),
+    ], SCHEMAS["captures"])
+    got = sorted((r.device_id, r.command, r.received_at, r.status) for r in validate_captures(caps, polls).collect())
+    assert got == sorted([
+        ("hw-1", "a", T0, "duplicate"), ("hw-1", "a", t1, "ok"),
+        ("hw-1", "b", T0, "duplicate"), ("hw-1", "b", T0, "ok"),
+        ("hw-1", "c", T0, "ok"), ("hw-1", "c", T0, "ok"),
+        ("hw-1", "d", T0, "null_body"), ("hw-1", "e", T0, "timeout"),
+        ("hw-2", "a", T0, "failed_poll"), ("hw-3", "a", T0, "unrecorded_poll"),
+    ])
