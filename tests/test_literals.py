@@ -256,3 +256,19 @@ def test_capture_validation_rules(spark):
         ("hw-1", "d", T0, "null_body"), ("hw-1", "e", T0, "timeout"),
         ("hw-2", "a", T0, "failed_poll"), ("hw-3", "a", T0, "unrecorded_poll"),
     ])
+
+
+def test_poll_health_counts(spark):
+    from netlens.operators.health import poll_health
+    t1, t2, t3 = (T0 + dt.timedelta(hours=3 * k) for k in (1, 2, 3))
+    polls = spark.createDataFrame([("mk-1", T0, True), ("mk-1", T0, True), ("mk-1", t1, False),
+                                   ("mk-1", t2, True)], SCHEMAS["polls"])
+    caps = spark.createDataFrame([
+        ("mk-1", T0, "a", "x", T0), ("mk-1", T0, "a", "x", T0 + dt.timedelta(seconds=2)),
+        ("mk-1", t1, "a", None, t1),
+        ("mk-1", t2, "a", "x", t2 + dt.timedelta(hours=8)),
+        ("mk-1", t3, "a", "x", t3),
+        ("mk-9", t3, "a", "x", t3),
+    ], SCHEMAS["captures"])
+    got = {r.device_id: tuple(r)[1:] for r in poll_health(caps, polls).collect()}
+    assert got == {"mk-1": (3, 2, 1, 1, 1, 1, 1), "mk-9": (0, 0, 0, 1, 0, 0, 0)}
