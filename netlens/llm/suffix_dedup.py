@@ -211,8 +211,9 @@ def remove_repeats(docs: DataFrame, length: int = 200, group_limit: int = 100_00
     which finds the same repeats with any number of tasks.
     """
     docs = docs.select("doc_id", "text")
+    unnamed, docs = docs.where("doc_id is null"), docs.where("doc_id is not null")
     key = ["gram", "around"]
-    at = stored(docs.where("doc_id is not null and octet_length(text) > 0").mapInArrow(
+    at = stored(docs.mapInArrow(
         _positions(length), "gram long, around long, doc_id long, at int, left int, right int"), "positions")
     again = at.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
     at = stored(at.join(again, "gram"), "repeated-positions")
@@ -239,5 +240,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, group_limit: int = 100_00
     spans = (at.join(alike.unionByName(partly), key)
              .groupBy("doc_id").agg(F.collect_list(F.struct((F.col("at") - F.col("back")).alias("start"),
                                                             (F.col("at") + F.col("ahead")).alias("end"))).alias("spans")))
-    return docs.join(spans, "doc_id", "left").mapInArrow(
+    # Both joins with the texts see them alike, so that Spark shuffles them once.
+    whole = unnamed.withColumn("spans", F.lit(None).cast("array<struct<start: long, end: long>>"))
+    return docs.join(spans, "doc_id", "left").union(whole).mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
