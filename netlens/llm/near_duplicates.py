@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netlens.llm.arrays import LOWER, Prefixes, mix, runs, utf8, words
@@ -22,7 +22,9 @@ from netlens.llm.groups import components
 from netlens.llm.tables import stored
 
 Batches = Iterator[pa.RecordBatch]
-SLOTS = 128
+#: The first BANDS * ROWS slots find candidates; all of them tell which candidates are worth comparing.
+SLOTS = 512
+BANDS = 32
 ROWS = 4
 
 
@@ -71,7 +73,7 @@ def signatures(shingle: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
     out = np.full((texts, SLOTS), np.iinfo(np.uint64).max, np.uint64)
     flat = out.reshape(-1)
     for rank in range(SLOTS):
-        fraction = mix(shingle + np.uint64(rank + 1) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
+        fraction = mix(shingle + np.uint64((rank + 1) * 0x9E3779B97F4A7C15 % (1 << 64))) >> np.uint64(32)
         np.minimum.at(flat, text * SLOTS + _slot(shingle, rank), fraction | np.uint64(rank << 32))
         unfinished = out.max(axis=1) >= np.uint64((rank + 1) << 32)
         left = unfinished[text]
@@ -81,8 +83,28 @@ def signatures(shingle: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
     return out
 
 
+def sketch(slots: np.ndarray) -> np.ndarray:
+    """Two bits of each slot, 32 slots to a 64-bit number."""
+    bits = (slots & np.uint64(3)).reshape(len(slots), SLOTS // 32, 32) << (2 * np.arange(32, dtype=np.uint64))
+    return np.bitwise_or.reduce(bits, axis=2)
+
+
+def _may_be_similar(a: str, b: str) -> Column:
+    """Whether two sketches agree in as many slots as texts of similarity 0.8 do but for one pair in ten million.
+
+    Such texts agree in 85 % of the 512 slots, by their similarity or by chance, with a standard deviation of 8 slots.
+    """
+    differ = [F.col(a)[k].bitwiseXOR(F.col(b)[k]) for k in range(SLOTS // 32)]
+    return sum(F.bit_count(x.bitwiseOR(F.shiftright(x, 1)).bitwiseAND(F.lit(0x5555555555555555))) for x in differ) <= 119
+
+
+def _lists(values: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as lists of longs."""
+    return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.reshape(-1).view(np.int64))
+
+
 def _sign(size: int):
-    """Set size, set fingerprint and band hashes of each text."""
+    """Set size, set fingerprint, band hashes and sketch of each text."""
 
     def sign(batches: Batches) -> Batches:
         for batch in batches:
@@ -94,15 +116,15 @@ def _sign(size: int):
                 sums = [np.zeros(b - a, np.uint64) for _ in range(2)]
                 for k, total in enumerate(sums):
                     np.add.at(total, text, mix(shingle + np.uint64(k + 1)))
-                slots = signatures(shingle, text, b - a).reshape(b - a, SLOTS // ROWS, ROWS)
-                band = np.arange(SLOTS // ROWS, dtype=np.uint64)[None, :].repeat(b - a, 0)
+                flat = signatures(shingle, text, b - a)
+                slots = flat[:, :BANDS * ROWS].reshape(b - a, BANDS, ROWS)
+                band = np.arange(BANDS, dtype=np.uint64)[None, :].repeat(b - a, 0)
                 for k in range(ROWS):
                     band = mix(band * np.uint64(31) + slots[:, :, k])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), pa.array(n, pa.int64()),
-                     *(pa.array(x.view(np.int64)) for x in sums),
-                     pa.ListArray.from_arrays(np.arange(b - a + 1, dtype=np.int32) * band.shape[1], band.reshape(-1).view(np.int64))],
-                    names=["doc_id", "n_shingles", "set_1", "set_2", "bands"])
+                     *(pa.array(x.view(np.int64)) for x in sums), _lists(band), _lists(sketch(flat))],
+                    names=["doc_id", "n_shingles", "set_1", "set_2", "bands", "sketch"])
 
     return sign
 
@@ -151,6 +173,16 @@ def linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int, split: i
             .mapInArrow(_confirm(size, percent), "a long, b long"))
 
 
+def _across(some: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one bucket but different groups that sizes and sketches don't rule out."""
+    names = ("component", "n_shingles", "sketch", "node")
+    one = some.select("band", *(F.col(n).alias(f"{n}_1") for n in names))
+    two = others.select("band", *(F.col(n).alias(f"{n}_2") for n in names))
+    near = f"component_1 < component_2 and 100 * least(n_shingles_1, n_shingles_2) >= {percent} * greatest(n_shingles_1, n_shingles_2)"
+    return (one.join(two, "band").where(near).where(_may_be_similar("sketch_1", "sketch_2"))
+            .selectExpr("least(node_1, node_2) as a", "greatest(node_1, node_2) as b").distinct())
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of ``percent`` or more over ``size``-word shingles.
 
@@ -161,16 +193,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     repeat a doc_id come back as often as they went in, as one document.
     Other columns are ignored.
 
-    128 slots in 32 bands of 4 miss a pair at 0.8 with probability 5e-8.
+    32 bands of 4 slots miss a pair at 0.8 with probability 5e-8.
     Equal sets count once. In each band's bucket all members are first
-    compared with one of them; only where a bucket still holds several
-    groups are members of different groups compared with each other.
+    compared with one of them. Where a bucket still holds several groups, the
+    others are compared with one member of the first group, with another one
+    each time, as long as that finds links; at last, what little is left is
+    compared across groups.
     """
     docs = docs.select("doc_id", "text")
-    signed = stored(docs.mapInArrow(_sign(size), "doc_id long, n_shingles long, set_1 long, set_2 long, bands array<long>"), "signatures")
+    signed = stored(docs.mapInArrow(_sign(size), "doc_id long, n_shingles long, set_1 long, set_2 long, bands array<long>, sketch array<long>"), "signatures")
     whole = ["n_shingles", "set_1", "set_2"]
     sets = stored(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*whole)
-                  .agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands")), "sets")
+                  .agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "sets")
     members = sets.select("first", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.min("first").alias("a"), F.count("*").alias("n")).where("n > 1").select("band", "a")
     buckets = stored(members.join(shared, "band").select("band", "a", F.col("first").alias("b")), "buckets")
@@ -180,14 +214,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     links = stored(linked(tried, texts, size, percent), "links")
     groups = components(links)
 
-    apart = stored(buckets.select("band", F.col("b").alias("node")).join(groups, "node", "left")
-                   .selectExpr("band", "node", "coalesce(component, node) as component"), "buckets")
-    mixed = apart.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("band")
-    apart = apart.join(mixed, "band")
-    across = (apart.toDF("band", "a", "group_a").join(apart.toDF("band", "b", "group_b"), "band")
-              .where("group_a < group_b").selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct()
-              .join(tried, ["a", "b"], "left_anti"))
-    more = stored(linked(stored(across, "pairs"), texts, size, percent), "links")
+    rivals = buckets.select("band", F.col("b").alias("node")).join(sets.select(F.col("first").alias("node"), "n_shingles", "sketch"), "node")
+    wave = 0
+    while True:
+        apart = stored(rivals.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "rivals")
+        leads = apart.groupBy("band").agg(F.min(F.struct("component", F.xxhash64("node", F.lit(wave)), "node", "n_shingles", "sketch")).alias("lead"),
+                                          F.max("component").alias("last")).where("lead.component <> last").select("band", "lead.*")
+        across = stored(_across(leads.select(*apart.columns), apart, percent).join(tried, ["a", "b"], "left_anti"), "pairs")
+        more = stored(linked(across, texts, size, percent), "links")
+        tried = tried.union(across)
+        if more.isEmpty():
+            break
+        links, wave = links.union(more), wave + 1
+        groups = components(links)
+    mixed = apart.join(leads.select("band"), "band")
+    more = stored(linked(stored(_across(mixed, mixed, percent).join(tried, ["a", "b"], "left_anti"), "pairs"), texts, size, percent), "links")
     if not more.isEmpty():
         groups = components(links.union(more))
 
