@@ -10,9 +10,13 @@ from __future__ import annotations
 
 import base64
 import os
+import re
+import unicodedata
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -46,11 +50,27 @@ def _encoding(lines: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=_ranks(lines), special_tokens={})
 
 
+@cache
+def _latin_pattern() -> re.Pattern:
+    """PATTERN for texts whose code points are all below 256, with its classes written out, which is much faster."""
+    kinds = {k: "".join(re.escape(chr(c)) for c in range(256) if unicodedata.category(chr(c))[0] == k) for k in "LN"}
+    letters, numbers, spaces = kinds["L"], kinds["N"], r"\t-\r \x85\xa0"
+    return re.compile(f"'(?:[stmd]|re|ve|ll)| ?[{letters}]+| ?[{numbers}]+| ?[^{spaces}{letters}{numbers}]+|[{spaces}]+(?![^{spaces}])|[{spaces}]+")
+
+
+def pre_tokens(text: str) -> list[str]:
+    """What BPE encodes one by one."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return regex.findall(PATTERN, text)
+    return _latin_pattern().findall(text)
+
+
 def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, list[str]]]:
     """The pre-tokens of each text, by row."""
-    split = regex.compile(PATTERN).findall
     for row, text in enumerate(batch.column("text")):
-        yield row, split(text.as_py() or "")
+        yield row, pre_tokens(text.as_py() or "")
 
 
 def _distinct(batches: Batches) -> Batches:
@@ -65,12 +85,17 @@ def _distinct(batches: Batches) -> Batches:
 
 
 def _encode(lines: bytes):
+    """Ids of each word, and the bytes that the token table has for them."""
+
     def encode(batches: Batches) -> Batches:
-        ids = _encoding(lines).encode_ordinary
+        encode_word = _encoding(lines).encode_ordinary
+        spelled = {rank: token for token, rank in _ranks(lines).items()}
         for batch in batches:
             words = batch.column("word")
-            packed = [np.array(ids(w), np.uint32).tobytes() for w in words.to_pylist()]
-            yield pa.RecordBatch.from_arrays([words, batch.column("n"), pa.array(packed, pa.binary())], names=["word", "n", "ids"])
+            ids = [encode_word(w) for w in words.to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [words, batch.column("n"), pa.array([array("I", x).tobytes() for x in ids], pa.binary()),
+                 pa.array([b"".join(map(spelled.__getitem__, x)) for x in ids], pa.binary())], names=["word", "n", "ids", "decoded"])
 
     return encode
 
@@ -79,13 +104,13 @@ def _numbered(common):
     """Each text as numbers of common pre-tokens, and a row for every other pre-token with its position."""
 
     def number(batches: Batches) -> Batches:
-        known = {word: k for k, (word, _) in enumerate(common.value)}
+        known = {word: k for k, (word, _, _) in enumerate(common.value)}.get
         pack = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
             out: dict[str, list] = {"doc_id": [], "position": [], "word": [], "numbers": []}
             for row, pieces in _texts(batch):
-                numbers = np.array([known.get(p, UNKNOWN) for p in pieces], np.uint32)
+                numbers = np.fromiter(map(known, pieces, repeat(UNKNOWN)), np.uint32, len(pieces))
                 rest = np.flatnonzero(numbers == UNKNOWN).tolist()
                 out["doc_id"] += [ids[row]] * (len(rest) + 1)
                 out["position"] += [*rest, -1]
@@ -97,21 +122,22 @@ def _numbered(common):
     return number
 
 
-def _reassemble(common, lines: bytes):
-    """Token ids by position, and the text that they decode to."""
+def _reassemble(common):
+    """Ids and decoded bytes of each text, its words' in order of position."""
 
     def reassemble(batches: Batches) -> Batches:
-        known = [ids for _, ids in common.value]
+        known_ids, known_bytes = [[r[k] for r in common.value] + [b""] for k in (1, 2)]
         unpack = zstandard.ZstdDecompressor().decompress
-        spelled = {rank: token for token, rank in _ranks(lines).items()}
         for batch in batches:
             tokens, texts = [], []
             for numbers, rest in zip(batch.column("numbers").to_pylist(), batch.column("rest").to_pylist()):
-                order = np.frombuffer(unpack(numbers), np.uint8).reshape(4, -1).T.copy().view(np.uint32).reshape(-1).tolist()
-                other = {r["position"]: r["ids"] for r in rest or ()}
-                ids = b"".join([known[n] if n != UNKNOWN else other[k] for k, n in enumerate(order)])
-                tokens.append(ids)
-                texts.append(b"".join(map(spelled.__getitem__, np.frombuffer(ids, np.uint32).tolist())))
+                order = np.frombuffer(unpack(numbers), np.uint8).reshape(4, -1).T.copy().view(np.uint32).reshape(-1)
+                order = np.minimum(order, len(common.value)).tolist()
+                ids, decoded = list(map(known_ids.__getitem__, order)), list(map(known_bytes.__getitem__, order))
+                for r in rest or ():
+                    ids[r["position"]], decoded[r["position"]] = r["ids"], r["decoded"]
+                tokens.append(b"".join(ids))
+                texts.append(b"".join(decoded))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(tokens, pa.binary()), pa.array(texts, pa.binary())], names=["doc_id", "ids", "decoded"])
 
@@ -130,7 +156,7 @@ def encode(docs: DataFrame, ranks: bytes | None = None, table_size: int = 400_00
     ranks = ranks or read_ranks()
     docs = docs.select("doc_id", "text")
     words = docs.select("text").mapInArrow(_distinct, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    words = stored(words.mapInArrow(_encode(ranks), "word string, n long, ids binary")
+    words = stored(words.mapInArrow(_encode(ranks), "word string, n long, ids binary, decoded binary")
                    .withColumn("level", F.floor(8 * F.log2("n")).cast("int")), "words")
     room, level = table_size, 1_000
     for row in words.groupBy("level").count().orderBy(F.desc("level")).collect():
@@ -139,11 +165,11 @@ def encode(docs: DataFrame, ranks: bytes | None = None, table_size: int = 400_00
             break
         level = row["level"]
     common = docs.sparkSession.sparkContext.broadcast(
-        [(r.word, bytes(r.ids)) for r in words.where(F.col("level") >= level).select("word", "ids").collect()])
+        [(r.word, bytes(r.ids), bytes(r.decoded)) for r in words.where(F.col("level") >= level).select("word", "ids", "decoded").collect()])
 
     numbered = stored(docs.mapInArrow(_numbered(common), "doc_id long, position int, word string, numbers binary"), "numbered")
     rest = (numbered.where("word is not null").select("doc_id", "position", "word")
-            .join(words.where(F.col("level") < level).select("word", "ids"), "word"))
-    rest = rest.groupBy("doc_id").agg(F.collect_list(F.struct("position", "ids")).alias("rest"))
+            .join(words.where(F.col("level") < level).select("word", "ids", "decoded"), "word"))
+    rest = rest.groupBy("doc_id").agg(F.collect_list(F.struct("position", "ids", "decoded")).alias("rest"))
     return (numbered.where("word is null").select("doc_id", "numbers").join(rest, "doc_id", "left")
-            .mapInArrow(_reassemble(common, ranks), "doc_id long, ids binary, decoded binary"))
+            .mapInArrow(_reassemble(common), "doc_id long, ids binary, decoded binary"))

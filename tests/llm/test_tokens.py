@@ -6,11 +6,12 @@ import random
 import zlib
 
 import numpy as np
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
 from netlens.llm.token_files import new_folder, read_tokens, write_tokens
-from netlens.llm.word_encoding import PATTERN, encode
+from netlens.llm.word_encoding import PATTERN, encode, pre_tokens
 
 ODD = [None, "", " ", "\n\n  \t x", "don't  stop\r\nI'll go", "Ünḯ é 12345 ٣٤ !!??<|endoftext|>", "\x1c\x1f a\x00b", "a" * 3000,
        "  lead", "trail  ", "ΟΔΟΣ ΣΑΣ Σ", "日本語 テキスト", "👩‍💻 ok", "word " * 9000]
@@ -47,3 +48,10 @@ def test_token_files_give_back_every_document(spark):
         start += len(ids)
     write_tokens(docs.limit(0), path := new_folder(spark, "tokens"))
     assert read_tokens(spark, path).count() == 0
+
+
+def test_latin_texts_split_like_others():
+    rng = random.Random(6)
+    for _ in range(3000):
+        text = "".join(chr(rng.choice((rng.randrange(256), 32, 39, 115, 108, 10))) for _ in range(40))
+        assert pre_tokens(text) == regex.findall(PATTERN, text)
