@@ -73,4 +73,3 @@ class VendorProfile:
 
 HUAWEI = VendorProfile("huawei", HUAWEI_PREFIX, "Cliente", HUAWEI_METRICS)
 MIKROTIK = VendorProfile("mikrotik", MIKROTIK_PREFIX, "pppoe", MIKROTIK_METRICS)
-PROFILES = {"huawei": HUAWEI, "mikrotik": MIKROTIK}

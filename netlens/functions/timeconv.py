@@ -22,11 +22,6 @@ def ntz_to_epoch(ts: Column) -> Column:
     return F.floor(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), ts) / F.lit(1_000_000)).cast("bigint")
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from ``start`` to ``end``."""
-    return F.timestamp_diff("SECOND", start, end)
-
-
 def hour_start(seconds: Column) -> Column:
     """The UTC hour containing an epoch second, as ``TIMESTAMP_NTZ``."""
     return epoch_to_ntz(F.floor(seconds / F.lit(3600)).cast("bigint") * F.lit(3600))

@@ -160,10 +160,8 @@ def alert_history(alerts: DataFrame, history: DataFrame, lookback_seconds: int =
             .filter((F.col("clock") >= F.col("_t") - F.lit(lookback_seconds)) & (F.col("clock") <= F.col("_t")))
             .select("alert_id", "item_id", "clock", "value")
             .distinct())
-    misses = (a.join(hits.select("alert_id").distinct(), "alert_id", "left_anti")
-              .select("alert_id", "item_id", F.lit(None).cast("bigint").alias("clock"),
-                      F.lit(None).cast("bigint").alias("value")))
-    return hits.unionByName(misses)
+    return (a.select("alert_id", "item_id").join(hits.drop("item_id"), "alert_id", "left")
+            .select("alert_id", "item_id", "clock", "value"))
 
 
 def alerts_without_item(alerts: DataFrame, items: DataFrame) -> DataFrame:

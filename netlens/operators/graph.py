@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from netlens.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, scope: list[str], node: str, value: str,
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, scope: list[str], node: str, value: str) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``edges`` has ``scope`` columns (components never cross a scope, e.g. a
@@ -36,7 +35,7 @@ def connected_components(edges: DataFrame, scope: list[str], node: str, value: s
     checkpoint_root(edges.sparkSession)
     e = edges.select(*scope, node, value).distinct().checkpoint(eager=True)
     labels = e.select(*scope, node).distinct().withColumn("component", F.col(node)).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         by_value = (e.join(labels, [*scope, node])
                     .groupBy(*scope, value).agg(F.min("component").alias("_c")))
         proposed = (e.join(by_value, [*scope, value])
@@ -54,5 +53,4 @@ def connected_components(edges: DataFrame, scope: list[str], node: str, value: s
         moved = jumped.filter(F.col("component") < F.col("_old")).limit(1).count()
         labels = jumped.select(*scope, node, "component")
         if moved == 0:
-            break
-    return labels
+            return labels

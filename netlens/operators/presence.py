@@ -203,8 +203,9 @@ def reconnect_gaps(drops: DataFrame, presence: DataFrame) -> DataFrame:
 
     ``drops`` has device_id, subscriber, dropped_after and next_poll.  The
     earliest sighting at or after ``next_poll`` comes from one window over
-    the union of drops and sightings, ordered so that a sighting at the
-    same instant follows the drop.
+    the union of drops and sightings, from the latest row backwards, so that
+    each row only adds to the rows before it; a sighting at the same instant
+    as a drop comes first.
     """
     d = (drops.groupBy("device_id", "subscriber", "dropped_after")
          .agg(F.min("next_poll").alias("ts"))
@@ -213,8 +214,8 @@ def reconnect_gaps(drops: DataFrame, presence: DataFrame) -> DataFrame:
          .withColumn("dropped_after", F.lit(None).cast("timestamp_ntz"))
          .withColumn("_sighting", F.lit(1)))
     u = d.unionByName(s)
-    ahead = (Window.partitionBy("device_id", "subscriber").orderBy("ts", "_sighting")
-             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    ahead = (Window.partitionBy("device_id", "subscriber").orderBy(F.desc("ts"), F.desc("_sighting"))
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     found = u.withColumn("reconnected_at", F.min(F.when(F.col("_sighting") == 1, F.col("ts"))).over(ahead))
     return (found.filter(F.col("_sighting") == 0)
             .select("device_id", "subscriber", "dropped_after", "reconnected_at",

@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 from netlens.constants import REPORT_SHIFT_HOURS
 from netlens.functions.naming import HUAWEI, MIKROTIK, VendorProfile
 from netlens.functions.timeconv import epoch_to_ntz, hour_start
-from netlens.operators.joins import broadcast_if_small
 
 _SHIFT = "CAST(18446744073709551616 AS DECIMAL(38,0))"   # 2**64: one slot per clock
 _OFFSET = "CAST(9223372036854775808 AS DECIMAL(38,0))"   # 2**63: makes any bigint value non-negative
@@ -35,11 +34,16 @@ def pack_clock_value(clock: Column, value: Column) -> Column:
 
 
 def unpack_clock(packed: Column) -> Column:
-    return F.floor(packed / F.expr(_SHIFT)).cast("bigint")
+    """The clock of a packed pair.
+
+    Whole slots are cut off with a remainder first: a decimal quotient alone
+    is rounded, which moves the largest values to the next clock.
+    """
+    return ((packed - packed % F.expr(_SHIFT)) / F.expr(_SHIFT)).cast("bigint")
 
 
 def unpack_value(packed: Column) -> Column:
-    clock = F.floor(packed / F.expr(_SHIFT)).cast("decimal(38,0)")
+    clock = unpack_clock(packed).cast("decimal(38,0)")
     return (packed - clock * F.expr(_SHIFT) - F.expr(_OFFSET)).cast("bigint")
 
 
@@ -62,7 +66,7 @@ def merge_latest(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def subscriber_items(items: DataFrame, hosts: DataFrame, profile: VendorProfile) -> DataFrame:
     """The vendor's subscriber items, labelled with host, subscriber and metric."""
-    h = broadcast_if_small(hosts.filter(F.col("host").startswith(profile.host_prefix)).select("hostid", "host"))
+    h = hosts.filter(F.col("host").startswith(profile.host_prefix)).select("hostid", "host")
     it = items.filter(F.col("name").contains(profile.name_marker))
     return (it.join(h, "hostid")
             .select(F.lit(profile.vendor).alias("vendor"), "host", "itemid", "name",
@@ -169,13 +173,15 @@ def p95_traffic(history: DataFrame, items: DataFrame, accuracy: int = 10000) ->
 
     ``percentile_approx`` is a mergeable sketch (rank error about
     1/``accuracy`` of the count), so the hot item is summarised per task
-    instead of being sorted in one.
+    instead of being sorted in one.  Samples are summarised before items
+    are chosen: the other way round, the join would bring all samples of the
+    hot item to one task.
     """
     wanted = items.filter(F.col("name").endswith(": Bits received") | F.col("name").endswith(": Bits sent"))
-    d = distinct_samples(history).join(wanted.select("itemid"), "itemid", "left_semi")
-    return (d.groupBy("itemid")
-            .agg(F.count(F.lit(1)).alias("samples"),
-                 F.percentile_approx("value", 0.95, accuracy).alias("p95")))
+    per_item = (distinct_samples(history).groupBy("itemid")
+                .agg(F.count(F.lit(1)).alias("samples"),
+                     F.percentile_approx("value", 0.95, accuracy).alias("p95")))
+    return per_item.join(wanted.select("itemid"), "itemid", "left_semi")
 
 
 def history_duplicates(history: DataFrame) -> DataFrame:

@@ -6,5 +6,5 @@ WITH da AS (
 SELECT alert_id, item_id, chat_id AS number,
        COALESCE(title, '') || chr(10) || chr(10) || COALESCE(message, '') AS caption,
        CASE WHEN item_id IS NOT NULL THEN 'graph_' || CAST(item_id AS VARCHAR) || '.png' END AS filepath,
-       'uploads/bee/' AS destination
+       'uploads/graphs/' AS destination
 FROM da

@@ -54,6 +54,7 @@ QUERIES = {
     "pppoe_server_documents": discovery.pppoe_server_documents,
     "optical_power_readings": discovery.optical_power_readings,
     "optical_power_daily": discovery.optical_power_daily,
+    "optical_power_alarms": discovery.optical_power_alarms,
     "vlan_session_gauges": discovery.vlan_session_gauges,
     "pppoe_statistics_totals": discovery.pppoe_statistics_totals,
     "service_session_counts": discovery.service_session_counts,

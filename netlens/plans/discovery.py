@@ -14,6 +14,7 @@ from netlens.operators import gauges as gg
 from netlens.operators.sessions import assemble_sessions
 from netlens.plans.inputs import huawei_varbinds
 from netlens.sinks.store import append_rows, create_table_if_absent, write_text_groups
+from netlens.operators.varbinds import walk_values
 from netlens.sources.captures import POLL_KEY, all_lines, dense_lines, latest_captures
 from netlens.sources.tables import Tables
 
@@ -112,7 +113,7 @@ def pppoe_server_discovery(spark: SparkSession, root: str) -> DataFrame:
     """Enabled PPPoE servers of every MikroTik poll, numbered, with their interface."""
     t = Tables(spark, root)
     latest = latest_captures(t.captures, t.polls, commands=[CMD_SERVERS], device_prefix=MIKROTIK_PREFIX)
-    return dv.pppoe_servers(dense_lines(latest)).select(*POLL_KEY, "bee_id", "service_name", "service_interface")
+    return dv.pppoe_servers(dense_lines(latest)).select(*POLL_KEY, "server_no", "service_name", "service_interface")
 
 
 def optical_power_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -125,6 +126,12 @@ def optical_power_daily(spark: SparkSession, root: str) -> DataFrame:
     return gg.optical_power_daily(optical_power_readings(spark, root))
 
 
+def optical_power_alarms(spark: SparkSession, root: str) -> DataFrame:
+    """Ports whose optical power left its window, over all Huawei polls."""
+    names = walk_values(huawei_varbinds(Tables(spark, root), [CMD_ENT_NAME]), CMD_ENT_NAME)
+    return gg.optical_power_alarms(optical_power_readings(spark, root), names)
+
+
 def vlan_session_gauges(spark: SparkSession, root: str) -> DataFrame:
     """PPPoE session total per VLAN index and Huawei poll."""
     return gg.vlan_session_totals(huawei_varbinds(Tables(spark, root), [CMD_VLAN_TOTAL]))
@@ -155,4 +162,4 @@ def pppoe_server_documents(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     latest = latest_captures(t.captures, t.polls, commands=[CMD_SERVERS], device_prefix=MIKROTIK_PREFIX)
     rows = dv.pppoe_servers(dense_lines(latest))
-    return dv.lld_documents(rows, latest.select(*POLL_KEY), dv.SERVER_MACROS, wrap=False, order="bee_id")
+    return dv.lld_documents(rows, latest.select(*POLL_KEY), dv.SERVER_MACROS, wrap=False, order="server_no")

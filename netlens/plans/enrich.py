@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from netlens.operators import enrich as en
 from netlens.sources.tables import Tables
 
-DEFAULT_DESTINATION = "uploads/bee/"
+DEFAULT_DESTINATION = "uploads/graphs/"
 
 
 def whois_fields(spark: SparkSession, root: str) -> DataFrame:

@@ -12,30 +12,23 @@ from pyspark.sql import functions as F
 from netlens.functions.naming import HUAWEI, MIKROTIK
 from netlens.plans import discovery, enrich, health, presence, traffic
 from netlens.sinks.store import VersionedStore, write_text_groups
-from netlens.sources.tables import Tables
-from netlens.streaming.presence import HUAWEI_RULE, MIKROTIK_RULE, PresenceRule, apply_capture_batch
 
 
-def _run_presence_sync(spark: SparkSession, root: str, target: str, rule: PresenceRule) -> dict[str, DataFrame]:
-    """Apply every landed capture not applied yet to the stored presence state.
+def _store_presence(spark: SparkSession, target: str, online: DataFrame, offline: DataFrame) -> dict[str, DataFrame]:
+    """Store the presence tables after all polls landed so far, as one new version.
 
-    The state (online, offline, last snapshot) lives in a versioned store
-    at ``target`` and is created on first use.  Polls already applied are
-    recognised by their poll time and change nothing, so a rerun is
-    harmless.
+    Both tables come from a replay in poll order, so a poll that landed late
+    counts where it belongs, and a rerun stores the same rows again.
     """
-    t = Tables(spark, root)
     store = VersionedStore(spark, target)
     latest = store.latest_version()
-    version = 0 if latest is None else latest + 1
-    apply_capture_batch(spark, store, t.captures, version, t.polls, rule)
-    return {name: store.read(name, schema) for name, schema in
-            (("online", rule.online_schema), ("offline", rule.offline_schema))}
+    store.commit(0 if latest is None else latest + 1, {"online": online, "offline": offline})
+    return {name: store.read(name) for name in ("online", "offline")}
 
 
 def run_huawei_presence_sync(spark: SparkSession, root: str, target: str, export_path: str | None = None):
     """Huawei presence job; optionally also writes each poll's session CSV."""
-    tables = _run_presence_sync(spark, root, target, HUAWEI_RULE)
+    tables = _store_presence(spark, target, presence.huawei_presence_sync(spark, root), presence.huawei_presence_replay(spark, root))
     if export_path:
         run_session_list_export(spark, root, export_path)
     return tables
@@ -43,7 +36,7 @@ def run_huawei_presence_sync(spark: SparkSession, root: str, target: str, export
 
 def run_mikrotik_presence_sync(spark: SparkSession, root: str, target: str):
     """MikroTik presence job."""
-    return _run_presence_sync(spark, root, target, MIKROTIK_RULE)
+    return _store_presence(spark, target, presence.mikrotik_presence_sync(spark, root), presence.mikrotik_presence_replay(spark, root))
 
 
 def run_session_list_export(spark: SparkSession, root: str, path: str) -> None:

@@ -279,4 +279,5 @@ def drop_risk_model(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     features = drop_features(presence(t), pr.poll_sequence(t.polls)).persist()
     model = train_drop_model(features)
+    features.unpersist()
     return drop_risk(features, model)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from netlens.functions.naming import HUAWEI, MIKROTIK, VendorProfile
 from netlens.operators import traffic as tr
@@ -102,12 +101,6 @@ def case_only_subscriber_collisions(spark: SparkSession, root: str) -> DataFrame
     return tr.case_only_collisions(tr.all_subscriber_items(t.zbx_items, t.zbx_hosts))
 
 
-def monitored_subscribers(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return (tr.all_subscriber_items(t.zbx_items, t.zbx_hosts)
-            .select(F.col("host").alias("device_id"), "subscriber").distinct())
-
-
 def traffic_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     """Robust z-score of every sample against its item's usual level."""
     t = Tables(spark, root)
@@ -118,4 +111,6 @@ def subscriber_traffic_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Usage segments of subscribers from volume and hourly download shape."""
     t = Tables(spark, root)
     profiles = traffic_profiles(t.history_uint, tr.all_subscriber_items(t.zbx_items, t.zbx_hosts)).persist()
-    return cluster_subscribers(profiles)
+    segments = cluster_subscribers(profiles)
+    profiles.unpersist()
+    return segments

@@ -8,14 +8,16 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "netlens", checkpoint_dir: str | None = None,
                   driver_memory: str | None = None) -> SparkSession:
     """Return a session configured the way the jobs expect.
 
     Adaptive execution re-plans joins at run time (broadcasting a side only
     once its real size is known), coalesces small shuffle partitions and
-    splits skewed ones.  Times are UTC.  The web UI stays off.
+    splits skewed ones; it cannot add partitions, so their number stays as
+    the cluster sets it unless ``shuffle_partitions`` is given.  Times are
+    UTC.  The web UI stays off.
     ``checkpoint_dir`` is used only when the cluster names none;
     ``driver_memory`` matters in local mode, where the driver runs the tasks.
     """
@@ -27,11 +29,12 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if driver_memory:
@@ -60,8 +63,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
     The cluster names it in ``spark.checkpoint.dir``; that setting wins.
-    Only when it is unset (a laptop or a test) is a fresh local folder made
-    and set as the context's checkpoint folder.
+    Where it is unset, a local master (a laptop or a test) gets a fresh local
+    folder; on a cluster that would be a disk other machines don't see, so it
+    is an error.
     """
     sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
@@ -69,6 +73,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         jdir = sc._jsc.sc().getCheckpointDir()
         current = jdir.get() if jdir.isDefined() else None
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         current = tempfile.mkdtemp(prefix="netlens-checkpoints-")
     if not sc._jsc.sc().getCheckpointDir().isDefined():
         sc.setCheckpointDir(current)

@@ -15,7 +15,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from netlens.constants import HUAWEI_PREFIX, MIKROTIK_PREFIX
 from netlens.functions.text import body_lines, is_blank, non_blank_lines
 
 POLL_KEY = ["device_id", "poll_ts"]
@@ -83,9 +82,3 @@ def dense_lines(latest: DataFrame) -> DataFrame:
     exploded = latest.select(*POLL_KEY, "command",
                              F.posexplode(non_blank_lines(F.col("body"))).alias("pos", "line"))
     return exploded.select(*POLL_KEY, "command", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
-
-
-def vendor_of(device_id) -> F.Column:
-    """``'huawei'`` or ``'mikrotik'`` from a router name, else null."""
-    return (F.when(device_id.startswith(HUAWEI_PREFIX), F.lit("huawei"))
-            .when(device_id.startswith(MIKROTIK_PREFIX), F.lit("mikrotik")))

@@ -2,10 +2,12 @@
 
 Captures land in ``received_at`` order.  Per micro-batch:
 
-1. landed rows of valid polls join a pending buffer (only the commands the
-   presence rule reads) and each poll's landing time (latest ``received_at``
-   of any of its rows) is updated;
-2. a poll is ready once every session command it needs has landed;
+1. landed rows join a pending buffer (only the commands the presence rule
+   reads) and each poll's landing time (latest ``received_at`` of any of its
+   rows) is updated; rows not newer than their router's last applied poll
+   can change nothing any more and are left out;
+2. a poll is ready once every session command it needs has landed and it is
+   recorded as successful; captures of polls not recorded yet stay pending;
 3. ready polls are taken in landing order: a poll is applied only if it is
    newer than every poll of its router applied before it, otherwise it is
    dropped as late (a window over the ready polls, seeded with the stored
@@ -143,7 +145,9 @@ def apply_capture_batch(spark: SparkSession, store: VersionedStore, batch: DataF
     if store.is_committed(batch_id):
         return
     valid = valid_polls(polls, rule.prefix)
-    mine = batch.filter(F.col("device_id").startswith(rule.prefix)).join(valid, POLL_KEY, "left_semi")
+    failed = (polls.filter(F.col("device_id").startswith(rule.prefix)).select(*POLL_KEY).distinct()
+              .join(valid, POLL_KEY, "left_anti"))
+    mine = batch.filter(F.col("device_id").startswith(rule.prefix)).join(failed, POLL_KEY, "left_anti")
 
     landing = (store.read("landing", LANDING_SCHEMA)
                .unionByName(mine.groupBy(*POLL_KEY).agg(F.max("received_at").alias("landed")))
@@ -153,7 +157,7 @@ def apply_capture_batch(spark: SparkSession, store: VersionedStore, batch: DataF
 
     have = pending.groupBy(*POLL_KEY).agg(F.countDistinct("command").alias("_n"))
     ready = (have.filter(F.col("_n") == len(rule.commands)).select(*POLL_KEY)
-             .join(landing, POLL_KEY))
+             .join(valid, POLL_KEY, "left_semi").join(landing, POLL_KEY))
     applied_state = store.read("applied", APPLIED_SCHEMA)
     decided = choose_applied(ready, applied_state).persist()
     new_polls = decided.filter(F.col("applied")).select(*POLL_KEY)
@@ -180,10 +184,15 @@ def apply_capture_batch(spark: SparkSession, store: VersionedStore, batch: DataF
     online_next = (store.read("online", rule.online_schema).join(moved, "device_id", "left_anti")
                    .unionByName(rule.online(parsed.join(newest, POLL_KEY, "left_semi"))
                                 .select(*rule.online_schema.fieldNames())))
-    resolved = decided.select(*POLL_KEY)
+    last = applied_next.select("device_id", F.col("poll_ts").alias("_last"))
+
+    def still_open(rows: DataFrame) -> DataFrame:
+        return (rows.join(failed, POLL_KEY, "left_anti").join(last, "device_id", "left")
+                .filter(F.col("_last").isNull() | (F.col("poll_ts") > F.col("_last"))).drop("_last"))
+
     store.commit(batch_id, {
-        "pending": pending.join(resolved, POLL_KEY, "left_anti"),
-        "landing": landing.join(resolved, POLL_KEY, "left_anti"),
+        "pending": still_open(pending).select(*SCHEMAS["captures"].fieldNames()),
+        "landing": still_open(landing).select(*LANDING_SCHEMA.fieldNames()),
         "applied": applied_next,
         "snapshot": snapshot_next,
         "online": online_next,
@@ -194,21 +203,22 @@ def apply_capture_batch(spark: SparkSession, store: VersionedStore, batch: DataF
     parsed.unpersist()
 
 
-def start_presence_stream(spark: SparkSession, source: str, polls: DataFrame, rule: PresenceRule, root: str,
+def start_presence_stream(spark: SparkSession, source: str, polls: DataFrame | Callable[[], DataFrame], rule: PresenceRule, root: str,
                           available_now: bool = True, max_files_per_trigger: int | None = None,
                           processing_time: str = "1 minute"):
+    """Start the stream; a function as ``polls`` is called for every batch, so that new polls are seen."""
     store = VersionedStore(spark, f"{root}/state")
     captures = read_stream(spark, source, "captures", max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_capture_batch(spark, store, batch, batch_id, polls, rule)
+        apply_capture_batch(spark, store, batch, batch_id, polls() if callable(polls) else polls, rule)
 
     writer = captures.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{root}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
-def presence_stream(spark: SparkSession, source: str, polls: DataFrame, rule: PresenceRule, root: str,
+def presence_stream(spark: SparkSession, source: str, polls: DataFrame | Callable[[], DataFrame], rule: PresenceRule, root: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the presence stream over everything landed and return the offline table."""
     run_until_caught_up(start_presence_stream(spark, source, polls, rule, root,

@@ -17,6 +17,7 @@ def test_huawei_presence_sync_job(spark, data_dir, scratch):
     online = spark_rows(first["online"])
     assert online == spark_rows(presence.huawei_presence_sync(spark, root))
     offline = spark_rows(first["offline"])
+    assert offline == spark_rows(presence.huawei_presence_replay(spark, root))
     again = jobs.run_huawei_presence_sync(spark, root, f"{scratch}/hw")
     assert spark_rows(again["online"]) == online
     assert spark_rows(again["offline"]) == offline
@@ -26,6 +27,7 @@ def test_mikrotik_presence_sync_job(spark, data_dir, scratch):
     root = f"{data_dir}/odd"
     first = jobs.run_mikrotik_presence_sync(spark, root, f"{scratch}/mk")
     assert spark_rows(first["online"]) == spark_rows(presence.mikrotik_presence_sync(spark, root))
+    assert spark_rows(first["offline"]) == spark_rows(presence.mikrotik_presence_replay(spark, root))
     again = jobs.run_mikrotik_presence_sync(spark, root, f"{scratch}/mk")
     assert spark_rows(again["offline"]) == spark_rows(first["offline"])
 

@@ -108,7 +108,7 @@ def test_pppoe_servers(spark):
             ' 1  X service-name="old" interface=vlan20 max-mtu=1480\n'
             ' 2    service-name=svc2 interface=vlan10 max-mtu=1480')
     d = dense_lines(captures_of(spark, [(CMD_SERVERS, body)], device="mk-bng-00002"))
-    got = [(r.bee_id, r.service_name, r.service_interface) for r in dv.pppoe_servers(d).orderBy("bee_id").collect()]
+    got = [(r.server_no, r.service_name, r.service_interface) for r in dv.pppoe_servers(d).orderBy("server_no").collect()]
     assert got == [(1, "svca", "vlan10"), (2, "svc2", "vlan10")]
     assert dv.pppoe_servers(d, compat=True).count() == 4
 
@@ -229,7 +229,7 @@ def test_server_document_is_valid_json(spark):
     body = ' 0    service-name="svc a" interface=vlan10 max-mtu=1480\n 1    service-name=b interface=vlan11 max-mtu=1'
     d = dense_lines(captures_of(spark, [(CMD_SERVERS, body)], device="mk-bng-00002"))
     polls = d.select("device_id", "poll_ts").distinct()
-    doc = json.loads(dv.lld_documents(dv.pppoe_servers(d), polls, dv.SERVER_MACROS, wrap=False, order="bee_id")
+    doc = json.loads(dv.lld_documents(dv.pppoe_servers(d), polls, dv.SERVER_MACROS, wrap=False, order="server_no")
                      .first().json)
     assert doc == [{"{#BEEID}": "1", "{#SERVICENAME}": "svca", "{#SERVICEINTERFACE}": "vlan10"},
                    {"{#BEEID}": "2", "{#SERVICENAME}": "b", "{#SERVICEINTERFACE}": "vlan11"}]
