@@ -9,8 +9,11 @@ reader with a range of doc_id or row touches only those pages.
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -26,7 +29,54 @@ from netlens.session import checkpoint_root
 Batches = Iterator[pa.RecordBatch]
 END = 1
 #: Words that a Python worker remembers, with their ids.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
+
+
+def _latin_pieces() -> re.Pattern:
+    """How the vocabulary's tokenizer splits lower-case words whose code points are all below 256."""
+    kinds = {k: "".join(re.escape(chr(c)) for c in range(256) if unicodedata.category(chr(c))[0] == k) for k in "LN"}
+    letters, numbers = kinds["L"], kinds["N"]
+    return re.compile(rf"'(?:[stmd]|re|ve|ll)|[{letters}]+|[{numbers}]|[^\t-\r \x85\xa0{letters}{numbers}]+")
+
+
+def _byte_signs() -> list[str]:
+    """The sign that stands for each byte in a byte-level vocabulary: itself if it can be seen, else one from 256 on."""
+    seen = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in seen]
+    return [chr(b) if b in seen else chr(256 + hidden.index(b)) for b in range(256)]
+
+
+class WordIds(dict):
+    """Packed ids by word, made when first asked for.
+
+    Normalising and splitting take most of the tokenizer's time. Words of
+    Latin letters, digits and signs need only lower case and one pattern, so
+    their pieces go to the BPE model directly; others take the full way.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._split, self._signs = _latin_pieces().findall, dict(enumerate(_byte_signs()))
+        self._pieces: dict[str, bytes] = {}
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if text.isascii() or max(text) < "\u0100":
+            packed = b"".join([self._pieces.get(p) or self._piece(p) for p in self._split(text.lower())])
+        else:
+            packed = array("i", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self[word] = packed
+        return packed
+
+    def _piece(self, piece: str) -> bytes:
+        signs = piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(self._signs)
+        self._pieces[piece] = packed = array("i", [t.id for t in self._model.tokenize(signs)]).tobytes()
+        return packed
+
+    def clear(self) -> None:
+        super().clear()
+        self._pieces.clear()
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -36,18 +86,18 @@ def read_vocabulary(path: str | None = None) -> str:
 
 
 @cache
-def _tokenizer(vocabulary: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
+def _word_ids(vocabulary: str) -> WordIds:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.encode_special_tokens = True
-    return tokenizer, {}
+    return WordIds(tokenizer)
 
 
 def _encode(vocabulary: str, end: int):
     """Ids of each text. This kind of tokenizer drops white space, so words between it are encoded one by one."""
 
     def encode(batches: Batches) -> Batches:
-        tokenizer, ids = _tokenizer(vocabulary)
+        ids = _word_ids(vocabulary)
         last = np.array([end], np.int32).tobytes()
         for batch in batches:
             data, at = utf8(batch.column("text"))
@@ -56,9 +106,6 @@ def _encode(vocabulary: str, end: int):
                 texts = [bytes(whole[a:b]).split() for a, b in zip(at[first:stop].tolist(), at[first + 1:stop + 1].tolist())]
                 if len(ids) > REMEMBERED:
                     ids.clear()
-                new = list(set().union(*texts) - ids.keys())
-                ids.update(zip(new, (np.array(e.ids, np.int32).tobytes() for e in tokenizer.encode_batch_fast(
-                    [w.decode() for w in new], add_special_tokens=False))))
                 packed = [b"".join([*map(ids.__getitem__, words), last]) for words in texts]
                 ends = np.cumsum([0, *map(len, packed)]) // 4
                 yield pa.RecordBatch.from_arrays(

@@ -10,7 +10,7 @@ import regex
 import tiktoken
 from tokenizers import Tokenizer
 
-from netlens.llm.token_files import new_folder, read_tokens, write_tokens
+from netlens.llm.token_files import WordIds, new_folder, read_tokens, write_tokens
 from netlens.llm.word_encoding import PATTERN, encode, pre_tokens
 
 ODD = [None, "", " ", "\n\n  \t x", "don't  stop\r\nI'll go", "Ünḯ é 12345 ٣٤ !!??<|endoftext|>", "\x1c\x1f a\x00b", "a" * 3000,
@@ -55,3 +55,13 @@ def test_latin_texts_split_like_others():
     for _ in range(3000):
         text = "".join(chr(rng.choice((rng.randrange(256), 32, 39, 115, 108, 10))) for _ in range(40))
         assert pre_tokens(text) == regex.findall(PATTERN, text)
+
+
+def test_latin_words_have_the_tokenizers_ids():
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    whole.encode_special_tokens = True
+    rng, ids = random.Random(8), WordIds(whole)
+    for _ in range(4000):
+        word = "".join(chr(rng.choice((rng.randrange(256), 39, 115, 84, 233, 49))) for _ in range(rng.randint(1, 9)))
+        for w in word.encode().split():
+            assert np.frombuffer(ids[w], np.int32).tolist() == whole.encode(w.decode(), add_special_tokens=False).ids, w
