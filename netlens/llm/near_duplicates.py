@@ -11,6 +11,7 @@ next rank: two or three ranks for most texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ Batches = Iterator[pa.RecordBatch]
 SLOTS = 512
 BANDS = 32
 ROWS = 4
+#: Length of a set's parity bitmap.
+BITS = 1024
 
 
 def shingles(data: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,13 +92,40 @@ def sketch(slots: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(bits, axis=2)
 
 
-def _may_be_similar(a: str, b: str) -> Column:
+def _ones(name: str, bits: str) -> str:
+    """SQL for the number of ones in ``bits`` over both rows' lists ``name``, with d for where two numbers differ.
+
+    A lambda keeps the join's compiled code small; sixteen terms written out are too long for the JVM to optimise.
+    """
+    return f"aggregate(zip_with({name}_1, {name}_2, (x, y) -> x ^ y), 0, (n, d) -> n + bit_count({bits}))"
+
+
+#: Slots in which the sketches of similar texts may differ.
+MOST_DIFFERENT = 119
+
+
+def _may_be_similar() -> Column:
     """Whether two sketches agree in as many slots as texts of similarity 0.8 do but for one pair in ten million.
 
     Such texts agree in 85 % of the 512 slots, by their similarity or by chance, with a standard deviation of 8 slots.
     """
-    differ = [F.col(a)[k].bitwiseXOR(F.col(b)[k]) for k in range(SLOTS // 32)]
-    return sum(F.bit_count(x.bitwiseOR(F.shiftright(x, 1)).bitwiseAND(F.lit(0x5555555555555555))) for x in differ) <= 119
+    return F.expr(_ones("sketch", f"(d | shiftright(d, 1)) & {0x5555555555555555}")) <= MOST_DIFFERENT
+
+
+def parities(shingle: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
+    """For each text, whether an odd number of its shingles falls on each of BITS bits, 64 to a number.
+
+    Shingles that two texts share cancel out in the exclusive or of their
+    bitmaps, so it has at most as many ones as shingles stand in only one.
+    """
+    bit = (shingle >> np.uint64(64 - BITS.bit_length() + 1)).astype(np.int64)
+    odd = np.bincount(text * BITS + bit, minlength=texts * BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.uint64).reshape(texts, BITS // 64)
+
+
+def _few_differ(percent: int) -> Column:
+    """Whether parity bitmaps leave room for a similarity of ``percent``. This never rules out a similar pair."""
+    return (100 + percent) * F.expr(_ones("parity", "d")) <= (100 - percent) * (F.col("n_shingles_1") + F.col("n_shingles_2"))
 
 
 def _lists(values: np.ndarray) -> pa.ListArray:
@@ -104,7 +134,7 @@ def _lists(values: np.ndarray) -> pa.ListArray:
 
 
 def _sign(size: int):
-    """Set size, set fingerprint, band hashes and sketch of each text."""
+    """Set size, set fingerprint, band hashes, sketch and parity bitmap of each text."""
 
     def sign(batches: Batches) -> Batches:
         for batch in batches:
@@ -123,12 +153,15 @@ def _sign(size: int):
                     band = mix(band * np.uint64(31) + slots[:, :, k])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), pa.array(n, pa.int64()),
-                     *(pa.array(x.view(np.int64)) for x in sums), _lists(band), _lists(sketch(flat))],
-                    names=["doc_id", "n_shingles", "set_1", "set_2", "bands", "sketch"])
+                     *(pa.array(x.view(np.int64)) for x in sums), _lists(band), _lists(sketch(flat)), _lists(parities(shingle, text, b - a))],
+                    names=["doc_id", "n_shingles", "set_1", "set_2", "bands", "sketch", "parity"])
 
     return sign
 
 
+SIGNED = "doc_id long, n_shingles long, set_1 long, set_2 long, bands array<long>, sketch array<long>, parity array<long>"
+
+
 def _confirm(size: int, percent: int):
     """Links among pairs: rows of one key follow the row with its own text."""
 
@@ -174,15 +207,71 @@ def linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int, split: i
 
 
 def _across(some: DataFrame, others: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one bucket but different groups that sizes and sketches don't rule out."""
-    names = ("component", "n_shingles", "sketch", "node")
+    """Pairs of one bucket but different groups that sizes, parities and sketches don't rule out."""
+    names = ("component", "n_shingles", "sketch", "parity", "node")
     one = some.select("band", *(F.col(n).alias(f"{n}_1") for n in names))
     two = others.select("band", *(F.col(n).alias(f"{n}_2") for n in names))
     near = f"component_1 < component_2 and 100 * least(n_shingles_1, n_shingles_2) >= {percent} * greatest(n_shingles_1, n_shingles_2)"
-    return (one.join(two, "band").where(near).where(_may_be_similar("sketch_1", "sketch_2"))
+    return (one.join(two, "band").where(near).where(_few_differ(percent)).where(_may_be_similar())
             .selectExpr("least(node_1, node_2) as a", "greatest(node_1, node_2) as b").distinct())
 
 
+def _compare(percent: int):
+    """Pairs of one tile but different groups that sizes, parities and sketches don't rule out."""
+
+    def compare(batches: Batches) -> Batches:
+        held = None
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                new = [batch.column(n).to_numpy() for n in ("tile", "part", "component", "node", "n_shingles")]
+                new += [batch.column(n).flatten().to_numpy().view(np.uint64).reshape(len(batch), -1) for n in ("parity", "sketch")]
+                held = new if held is None else [np.concatenate(x) for x in zip(held, new)]
+            if held is None or not len(held[0]):
+                continue
+            starts = np.flatnonzero(np.diff(held[0], prepend=held[0][0] - 1))
+            ends = np.append(starts[1:], len(held[0]))
+            if batch is not None:  # the last tile may go on
+                starts, ends = starts[:-1], ends[:-1]
+            pairs = [np.zeros((0, 2), np.int64), *(_tile_pairs([x[a:b] for x in held[1:]], percent) for a, b in zip(starts, ends))]
+            held = [x[ends[-1] if len(ends) else 0:] for x in held]
+            table = np.sort(np.concatenate(pairs), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(table[:, 0]), pa.array(table[:, 1])], names=["a", "b"])
+
+    return compare
+
+
+def _tile_pairs(rows: list[np.ndarray], percent: int) -> np.ndarray:
+    """Pairs within a tile of one part of a bucket, or between its two parts."""
+    part, component, node, n, parity, sketched = rows
+    middle = int(np.searchsorted(part, part[-1]))
+    found = [np.zeros((0, 2), np.int64)]
+    for i in range(middle or len(part)):
+        after = max(i + 1, middle)
+        differ = np.bitwise_count(parity[after:] ^ parity[i]).sum(axis=1, dtype=np.int64)
+        near = after + np.flatnonzero(
+            (component[after:] != component[i]) & ((100 + percent) * differ <= (100 - percent) * (n[after:] + n[i]))
+            & (100 * np.minimum(n[after:], n[i]) >= percent * np.maximum(n[after:], n[i])))
+        if len(near):
+            x = sketched[near] ^ sketched[i]
+            slots = np.bitwise_count((x | x >> np.uint64(1)) & np.uint64(0x5555555555555555)).sum(axis=1)
+            near = near[slots <= MOST_DIFFERENT]
+            found.append(np.column_stack((np.full(len(near), node[i]), node[near])))
+    return np.concatenate(found)
+
+
+def _between_groups(mixed: DataFrame, percent: int, most: int = 2_000) -> DataFrame:
+    """Like _across, for all rows of each band's bucket with its number of ``members``.
+
+    A bucket is cut into parts of about ``most`` rows, and each tile compares two of them.
+    """
+    rows = (mixed.withColumn("parts", F.ceil(F.col("members") / most))
+            .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+            .withColumn("tile", F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other"))))
+    return (rows.select("tile", "part", "component", "node", "n_shingles", "parity", "sketch")
+            .repartition("tile").sortWithinPartitions("tile", "part").mapInArrow(_compare(percent), "a long, b long").distinct())
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of ``percent`` or more over ``size``-word shingles.
 
@@ -197,14 +286,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     Equal sets count once. In each band's bucket all members are first
     compared with one of them. Where a bucket still holds several groups, the
     others are compared with one member of the first group, with another one
-    each time, as long as that finds links; at last, what little is left is
-    compared across groups.
+    each time, as long as that finds links; at last, all members of such
+    buckets are compared across groups, in tiles of bounded size.
     """
     docs = docs.select("doc_id", "text")
-    signed = stored(docs.mapInArrow(_sign(size), "doc_id long, n_shingles long, set_1 long, set_2 long, bands array<long>, sketch array<long>"), "signatures")
+    signed = stored(docs.mapInArrow(_sign(size), SIGNED), "signatures")
     whole = ["n_shingles", "set_1", "set_2"]
     sets = stored(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*whole)
-                  .agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "sets")
+                  .agg(F.min("doc_id").alias("first"), *(F.first(n).alias(n) for n in ("bands", "sketch", "parity"))), "sets")
     members = sets.select("first", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.min("first").alias("a"), F.count("*").alias("n")).where("n > 1").select("band", "a")
     buckets = stored(members.join(shared, "band").select("band", "a", F.col("first").alias("b")), "buckets")
@@ -214,12 +303,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     links = stored(linked(tried, texts, size, percent), "links")
     groups = components(links)
 
-    rivals = buckets.select("band", F.col("b").alias("node")).join(sets.select(F.col("first").alias("node"), "n_shingles", "sketch"), "node")
+    rivals = buckets.select("band", F.col("b").alias("node")).join(
+        sets.select(F.col("first").alias("node"), "n_shingles", "sketch", "parity"), "node")
     wave = 0
     while True:
         apart = stored(rivals.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "rivals")
-        leads = apart.groupBy("band").agg(F.min(F.struct("component", F.xxhash64("node", F.lit(wave)), "node", "n_shingles", "sketch")).alias("lead"),
-                                          F.max("component").alias("last")).where("lead.component <> last").select("band", "lead.*")
+        leads = apart.groupBy("band").agg(F.min(F.struct("component", F.xxhash64("node", F.lit(wave)), "node", "n_shingles", "sketch", "parity")).alias("lead"),
+                                          F.max("component").alias("last"), F.count("*").alias("members")).where("lead.component <> last").select("band", "members", "lead.*")
         across = stored(_across(leads.select(*apart.columns), apart, percent).join(tried, ["a", "b"], "left_anti"), "pairs")
         more = stored(linked(across, texts, size, percent), "links")
         tried = tried.union(across)
@@ -227,8 +317,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
             break
         links, wave = links.union(more), wave + 1
         groups = components(links)
-    mixed = apart.join(leads.select("band"), "band")
-    more = stored(linked(stored(_across(mixed, mixed, percent).join(tried, ["a", "b"], "left_anti"), "pairs"), texts, size, percent), "links")
+    mixed = apart.join(leads.select("band", "members"), "band")
+    more = stored(linked(stored(_between_groups(mixed, percent).join(tried, ["a", "b"], "left_anti"), "pairs"), texts, size, percent), "links")
     if not more.isEmpty():
         groups = components(links.union(more))
 

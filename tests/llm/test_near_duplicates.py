@@ -4,7 +4,7 @@ import random
 import re
 
 from netlens.llm.groups import components
-from netlens.llm.near_duplicates import near_duplicates
+from netlens.llm.near_duplicates import SIGNED, _between_groups, _sign, near_duplicates
 
 
 def brute(texts, size, percent):
@@ -52,3 +52,20 @@ def test_components_of_chains_and_stars(spark):
     links = [(names[i], names[i + 1]) for i in range(150)] + [(names[200], names[i]) for i in range(201, 399)]
     found = dict(components(spark.createDataFrame(links, "x long, y long").repartition(40)).collect())
     assert found == {**{n: min(names[:151]) for n in names[:151]}, **{n: min(names[200:399]) for n in names[200:399]}}
+
+
+def test_tiles_of_a_bucket_find_the_same_pairs(spark):
+    rng = random.Random(5)
+    base = [f"w{k}" for k in range(80)]
+    texts = []
+    for k in range(40):
+        words = list(base)
+        for at in rng.sample(range(80), rng.randrange(8)):
+            words[at] = f"x{rng.randrange(1000)}"
+        texts.append((k, " ".join(words)))
+    signed = spark.createDataFrame(texts, "doc_id long, text string").mapInArrow(_sign(1), SIGNED)
+    rows = signed.selectExpr("1L as band", "doc_id as node", "doc_id as component", "n_shingles", "parity", "sketch", "40L as members")
+    found = [{(r.a, r.b) for r in _between_groups(rows, 80, most).collect()} for most in (7, 1000)]
+    sets = {k: set(text.split()) for k, text in texts}
+    similar = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert found[0] == found[1] >= similar
