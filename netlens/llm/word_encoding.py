@@ -104,7 +104,7 @@ def _numbered(common):
     """Each text as numbers of common pre-tokens, and a row for every other pre-token with its position."""
 
     def number(batches: Batches) -> Batches:
-        known = {word: k for k, (word, _, _) in enumerate(common.value)}.get
+        known = {word: k for k, word in enumerate(common.value.column("word").to_pylist())}.get
         pack = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
@@ -126,13 +126,13 @@ def _reassemble(common):
     """Ids and decoded bytes of each text, its words' in order of position."""
 
     def reassemble(batches: Batches) -> Batches:
-        known_ids, known_bytes = [[r[k] for r in common.value] + [b""] for k in (1, 2)]
+        known_ids, known_bytes = [common.value.column(k).to_pylist() + [b""] for k in ("ids", "decoded")]
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             tokens, texts = [], []
             for numbers, rest in zip(batch.column("numbers").to_pylist(), batch.column("rest").to_pylist()):
                 order = np.frombuffer(unpack(numbers), np.uint8).reshape(4, -1).T.copy().view(np.uint32).reshape(-1)
-                order = np.minimum(order, len(common.value)).tolist()
+                order = np.minimum(order, common.value.num_rows).tolist()
                 ids, decoded = list(map(known_ids.__getitem__, order)), list(map(known_bytes.__getitem__, order))
                 for r in rest or ():
                     ids[r["position"]], decoded[r["position"]] = r["ids"], r["decoded"]
@@ -165,7 +165,7 @@ def encode(docs: DataFrame, ranks: bytes | None = None, table_size: int = 400_00
             break
         level = row["level"]
     common = docs.sparkSession.sparkContext.broadcast(
-        [(r.word, bytes(r.ids), bytes(r.decoded)) for r in words.where(F.col("level") >= level).select("word", "ids", "decoded").collect()])
+        words.where(F.col("level") >= level).select("word", "ids", "decoded").toArrow())
 
     numbered = stored(docs.mapInArrow(_numbered(common), "doc_id long, position int, word string, numbers binary"), "numbered")
     rest = (numbered.where("word is not null").select("doc_id", "position", "word")
