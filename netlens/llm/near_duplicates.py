@@ -11,7 +11,7 @@ next rank: two or three ranks for most texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -286,8 +286,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     Equal sets count once. In each band's bucket all members are first
     compared with one of them. Where a bucket still holds several groups, the
     others are compared with one member of the first group, with another one
-    each time, as long as that finds links; at last, all members of such
-    buckets are compared across groups, in tiles of bounded size.
+    each time, as long as that links more than one text in a thousand. This
+    keeps large groups that belong together from being paired member by
+    member when, at last, all members of such buckets are compared across
+    groups, in tiles of bounded size.
     """
     docs = docs.select("doc_id", "text")
     signed = stored(docs.mapInArrow(_sign(size), SIGNED), "signatures")
@@ -305,25 +307,26 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     rivals = buckets.select("band", F.col("b").alias("node")).join(
         sets.select(F.col("first").alias("node"), "n_shingles", "sketch", "parity"), "node")
-    wave = 0
-    while True:
+    few = texts.count() / 1_000
+    for wave in count():
         apart = stored(rivals.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "rivals")
         leads = apart.groupBy("band").agg(F.min(F.struct("component", F.xxhash64("node", F.lit(wave)), "node", "n_shingles", "sketch", "parity")).alias("lead"),
                                           F.max("component").alias("last"), F.count("*").alias("members")).where("lead.component <> last").select("band", "members", "lead.*")
+        if wave and found <= few:
+            break
         across = stored(_across(leads.select(*apart.columns), apart, percent).join(tried, ["a", "b"], "left_anti"), "pairs")
         more = stored(linked(across, texts, size, percent), "links")
-        tried = tried.union(across)
-        if more.isEmpty():
-            break
-        links, wave = links.union(more), wave + 1
-        groups = components(links)
+        tried, found = tried.union(across), more.count()
+        if found:
+            links = links.union(more)
+            groups = components(links)
     mixed = apart.join(leads.select("band", "members"), "band")
     more = stored(linked(stored(_between_groups(mixed, percent).join(tried, ["a", "b"], "left_anti"), "pairs"), texts, size, percent), "links")
     if not more.isEmpty():
         groups = components(links.union(more))
 
-    found = sets.join(groups.toDF("first", "component"), "first", "left").select(
+    grouped = sets.join(groups.toDF("first", "component"), "first", "left").select(
         *whole, F.coalesce("component", "first").alias("component"))
-    return signed.join(found, whole, "left").select(
+    return signed.join(grouped, whole, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
         F.coalesce(F.col("component") == F.col("doc_id"), F.lit(True)).alias("kept"))
