@@ -5,10 +5,13 @@ from collections import Counter
 
 from netlens.functions.naming import HUAWEI
 from netlens.operators import traffic as tr
+from netlens.operators.varbinds import snmp_varbinds
+from netlens.sources.captures import capture_lines, latest_captures
 from netlens.sources.tables import SCHEMAS, Tables
 from netlens.streaming.outbox import alert_outbox_stream
 from netlens.streaming.presence import HUAWEI_RULE, MIKROTIK_RULE, presence_stream
 from netlens.streaming.traffic import traffic_stream
+from netlens.streaming.varbinds import varbind_stream
 from tests import synthetic
 from tests.compare import spark_rows
 
@@ -96,3 +99,20 @@ def test_outbox_stream_writes_each_alert_once(spark, data_dir, scratch):
     got = alert_outbox_stream(spark, f"{landing}/*", f"{scratch}/o", "out/")
     assert got.count() == t.alerts.select("alert_id").distinct().count()
     assert got.select("alert_id").distinct().count() == got.count()
+
+
+def test_varbind_stream_takes_polls_recorded_after_their_captures(spark, scratch):
+    polls_rows, capture_rows, _ = synthetic.build(seed=5, devices=4, n_polls=6)
+    capture_rows.sort(key=lambda r: r[4])
+    repeated = [r for r in capture_rows if r[2].startswith("snmpwalk")][:5]
+    landing = f"{scratch}/landing"
+    writers = _land(spark, capture_rows + repeated, SCHEMAS["captures"], landing, 2)
+    polls = spark.createDataFrame(polls_rows, SCHEMAS["polls"])
+    writers[0]()
+    assert varbind_stream(spark, f"{landing}/*", polls.limit(0), f"{scratch}/v").isEmpty()
+    writers[1]()
+    got = varbind_stream(spark, f"{landing}/*", polls, f"{scratch}/v")
+    captures = spark.createDataFrame(capture_rows, SCHEMAS["captures"])
+    want = snmp_varbinds(capture_lines(latest_captures(captures, polls, command_prefix="snmpwalk")))
+    assert not want.isEmpty()
+    assert spark_rows(got) == spark_rows(want.select(*got.columns))
