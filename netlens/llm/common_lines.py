@@ -57,8 +57,12 @@ def rule_counts(docs: DataFrame) -> DataFrame:
         F.coalesce(F.expr(_repeated_words("placed")), F.lit(0)).cast("long").alias("n_repeat_words"), "lines")
 
 
-def common_lines(counted: DataFrame, least: int = 100, share: float = 0.02) -> DataFrame:
-    """Lines that stand in more than ``least`` documents of a source and in more than ``share`` of them."""
+def common_lines(counted: DataFrame, least: int = 3, share: float = 0.02) -> DataFrame:
+    """Lines that stand in more than ``share`` of a source's documents, whatever its size.
+
+    They must stand in more than ``least`` documents too, so that a text with
+    a copy or two is not taken for a footer where a source has few documents.
+    """
     sizes = counted.groupBy("source").agg(F.count("*").alias("docs"))
     lines = counted.select("source", F.explode(F.array_distinct(F.col("lines.line"))).alias("line"))
     found = lines.groupBy("source", "line").agg(F.count("*").alias("n")).where(F.col("n") > least)
@@ -66,7 +70,7 @@ def common_lines(counted: DataFrame, least: int = 100, share: float = 0.02) -> D
     return found.join(sizes, same).where(F.col("n") > share * F.col("docs")).select(found["source"], "line")
 
 
-def judge(docs: DataFrame, least: int = 100, share: float = 0.02, own_words: int = 10, own_share: float = 0.3) -> DataFrame:
+def judge(docs: DataFrame, least: int = 3, share: float = 0.02, own_words: int = 10, own_share: float = 0.3) -> DataFrame:
     """Counts and verdict for each of ``docs`` (doc_id, text, source).
 
     Returns doc_id, n_words, word_chars (code points in words), n_symbols,
@@ -92,7 +96,7 @@ def judge(docs: DataFrame, least: int = 100, share: float = 0.02, own_words: int
             .withColumn("base_failed", failed).withColumn("kept", ~failed & ~depleted))
 
 
-def without_common_lines(docs: DataFrame, least: int = 100, share: float = 0.02) -> DataFrame:
+def without_common_lines(docs: DataFrame, least: int = 3, share: float = 0.02) -> DataFrame:
     """``docs`` with the common lines of their source taken out of text; all columns stay."""
     common = common_lines(rule_counts(docs), least, share).groupBy("source").agg(F.collect_set("line").alias("_common"))
     joined = docs.join(common.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")), "left")

@@ -52,6 +52,20 @@ def test_rule_counts(spark):
     assert judge(table(spark, rows).limit(0)).count() == 0
 
 
+def test_footers_go_from_sources_of_any_size(spark):
+    say = lambda i, k: " ".join(f"{w}{'abcdefghij'[i % 10]}{'abcdefghij'[i // 10 % 10]}{'abcdefghij'[i // 100]}" for w in "one two three four five six seven eight nine ten eleven twelve".split()[:k])
+    footer = "Contact us by letter or by telephone on working days"
+    rows = []
+    for source, size in (("tiny", 5), ("small", 60), ("large", 600)):
+        for i in range(size):  # a footer on each page, and every tenth page has little else
+            rows.append((len(rows), say(i, 2 if i % 10 == 0 else 12) + "\n" + footer, source))
+    copies = [(len(rows) + i, say(i if i > 2 else 0, 12), "copies") for i in range(20)]
+    found = {r.doc_id: r for r in judge(table(spark, rows + copies)).collect()}
+    assert all(found[i].common_words == 10 and found[i].kept == (len(text.split()) == 22) for i, text, _ in rows)
+    assert all(found[i].common_words == 0 and found[i].kept for i, _, _ in copies)
+    assert without_common_lines(table(spark, rows)).where("text like '%Contact%'").count() == 0
+
+
 def test_mix_meets_targets(spark):
     rows = made_up_docs(900)
     for block in (1_000_000, 300):
