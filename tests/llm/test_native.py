@@ -105,6 +105,31 @@ def test_licence_phrases_and_notices(spark):
     assert [r["n_words"] for r in rows][:6] == [0, 0, 1, 9, 8, 5]
 
 
+def test_related_licences_are_told_apart(spark):
+    creative = "This page is licensed under a Creative Commons {} International License."
+    gnu = "This program is licensed under the GNU {}."
+    terms = "Redistribute it under the terms of {} as published by the Free Software Foundation{}."
+    texts = {
+        creative.format("Attribution 4.0"): "",
+        creative.format("Attribution-ShareAlike 4.0"): "cc-by-sa",
+        creative.format("Attribution-Share Alike 4.0"): "cc-by-sa",
+        creative.format("Attribution-NonCommercial 4.0"): "cc-by-nc",
+        creative.format("Attribution-NonCommercial-ShareAlike 4.0"): "cc-by-nc",
+        creative.format("Attribution-NoDerivatives 4.0"): "",
+        gnu.format("General Public License version 2"): "",
+        gnu.format("General Public License, version 2, not version 3"): "",
+        gnu.format("General Public License version 2 or version 3"): "gpl-3",
+        gnu.format("General Public License, version 3"): "gpl-3",
+        gnu.format("General Public License (GPL) v3.0"): "gpl-3",
+        gnu.format("Lesser General Public License version 3"): "",
+        terms.format("the GNU General Public License", ", either version 2 of the License, or any later version"): "",
+        terms.format("the GNU General Public License", ", either version 3 of the License, or any later version"): "gpl-3",
+        terms.format("version 3 of the GNU General Public License", ""): "gpl-3",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {list(texts)[r.doc_id]: r.labels for r in scan(docs).collect()} == texts
+
+
 def test_curve_goes_from_neighbour_to_neighbour():
     for dims, bits in ((2, 3), (3, 3), (3, 4)):
         places = curve(dims, bits)
