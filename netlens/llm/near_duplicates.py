@@ -10,6 +10,7 @@ next rank: two or three ranks for most texts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import chain, count
 
@@ -23,14 +24,21 @@ from netlens.llm.groups import components
 from netlens.llm.tables import stored
 
 Batches = Iterator[pa.RecordBatch]
-#: The first BANDS * ROWS slots find candidates; all of them tell which candidates are worth comparing.
+#: The first BANDED slots find candidates; all of them tell which candidates are worth comparing.
 SLOTS = 512
-BANDS = 32
-ROWS = 4
+BANDED = 128
 #: Length of a set's parity bitmap.
 BITS = 1024
 
 
+def band_rows(percent: int) -> int:
+    """Slots to a band, four at most, so that the bands miss a pair of this similarity once in ten million times or less."""
+    for rows in (4, 3, 2, 1):
+        if (1 - (percent / 100) ** rows) ** (BANDED // rows) <= 1e-7:
+            return rows
+    raise ValueError(f"similarities of {percent} % are too low to be found by {BANDED} slots")
+
+
 def shingles(data: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text, sorted, with their text numbers.
 
@@ -100,16 +108,19 @@ def _ones(name: str, bits: str) -> str:
     return f"aggregate(zip_with({name}_1, {name}_2, (x, y) -> x ^ y), 0, (n, d) -> n + bit_count({bits}))"
 
 
-#: Slots in which the sketches of similar texts may differ.
-MOST_DIFFERENT = 119
+def most_different(percent: int) -> int:
+    """Slots in which the sketches of texts of this similarity differ at most, but for one pair in ten million.
 
+    Two bits of a slot agree by the texts' similarity or, one time in four, by
+    chance. At 80 % that is 85 % of the slots, with a standard deviation of 8.
+    """
+    differ = 0.75 * (1 - percent / 100)
+    return math.ceil(SLOTS * differ + 5.2 * math.sqrt(SLOTS * differ * (1 - differ)))
 
-def _may_be_similar() -> Column:
-    """Whether two sketches agree in as many slots as texts of similarity 0.8 do but for one pair in ten million.
 
-    Such texts agree in 85 % of the 512 slots, by their similarity or by chance, with a standard deviation of 8 slots.
-    """
-    return F.expr(_ones("sketch", f"(d | shiftright(d, 1)) & {0x5555555555555555}")) <= MOST_DIFFERENT
+def _may_be_similar(percent: int) -> Column:
+    """Whether two sketches agree in as many slots as those of similar texts do."""
+    return F.expr(_ones("sketch", f"(d | shiftright(d, 1)) & {0x5555555555555555}")) <= most_different(percent)
 
 
 def parities(shingle: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
@@ -133,8 +144,10 @@ def _lists(values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.reshape(-1).view(np.int64))
 
 
-def _sign(size: int):
+def _sign(size: int, percent: int = 80):
     """Set size, set fingerprint, band hashes, sketch and parity bitmap of each text."""
+    rows = band_rows(percent)
+    bands = BANDED // rows
 
     def sign(batches: Batches) -> Batches:
         for batch in batches:
@@ -147,9 +160,9 @@ def _sign(size: int):
                 for k, total in enumerate(sums):
                     np.add.at(total, text, mix(shingle + np.uint64(k + 1)))
                 flat = signatures(shingle, text, b - a)
-                slots = flat[:, :BANDS * ROWS].reshape(b - a, BANDS, ROWS)
-                band = np.arange(BANDS, dtype=np.uint64)[None, :].repeat(b - a, 0)
-                for k in range(ROWS):
+                slots = flat[:, :bands * rows].reshape(b - a, bands, rows)
+                band = np.arange(bands, dtype=np.uint64)[None, :].repeat(b - a, 0)
+                for k in range(rows):
                     band = mix(band * np.uint64(31) + slots[:, :, k])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), pa.array(n, pa.int64()),
@@ -212,7 +225,7 @@ def _across(some: DataFrame, others: DataFrame, percent: int) -> DataFrame:
     one = some.select("band", *(F.col(n).alias(f"{n}_1") for n in names))
     two = others.select("band", *(F.col(n).alias(f"{n}_2") for n in names))
     near = f"component_1 < component_2 and 100 * least(n_shingles_1, n_shingles_2) >= {percent} * greatest(n_shingles_1, n_shingles_2)"
-    return (one.join(two, "band").where(near).where(_few_differ(percent)).where(_may_be_similar())
+    return (one.join(two, "band").where(near).where(_few_differ(percent)).where(_may_be_similar(percent))
             .selectExpr("least(node_1, node_2) as a", "greatest(node_1, node_2) as b").distinct())
 
 
@@ -254,7 +267,7 @@ def _tile_pairs(rows: list[np.ndarray], percent: int) -> np.ndarray:
         if len(near):
             x = sketched[near] ^ sketched[i]
             slots = np.bitwise_count((x | x >> np.uint64(1)) & np.uint64(0x5555555555555555)).sum(axis=1)
-            near = near[slots <= MOST_DIFFERENT]
+            near = near[slots <= most_different(percent)]
             found.append(np.column_stack((np.full(len(near), node[i]), node[near])))
     return np.concatenate(found)
 
@@ -282,7 +295,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     repeat a doc_id come back as often as they went in, as one document.
     Other columns are ignored.
 
-    32 bands of 4 slots miss a pair at 0.8 with probability 5e-8.
+    32 bands of 4 slots miss a pair at 0.8 with probability 5e-8. Lower
+    similarities get more and shorter bands; those under 12 % are refused.
     Equal sets count once. In each band's bucket all members are first
     compared with one of them. Where a bucket still holds several groups, the
     others are compared with one member of the first group, with another one
@@ -292,7 +306,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     groups, in tiles of bounded size.
     """
     docs = docs.select("doc_id", "text")
-    signed = stored(docs.mapInArrow(_sign(size), SIGNED), "signatures")
+    signed = stored(docs.mapInArrow(_sign(size, percent), SIGNED), "signatures")
     whole = ["n_shingles", "set_1", "set_2"]
     sets = stored(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*whole)
                   .agg(F.min("doc_id").alias("first"), *(F.first(n).alias(n) for n in ("bands", "sketch", "parity"))), "sets")

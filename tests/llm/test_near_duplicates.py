@@ -4,7 +4,7 @@ import random
 import re
 
 from netlens.llm.groups import components
-from netlens.llm.near_duplicates import SIGNED, _between_groups, _sign, near_duplicates
+from netlens.llm.near_duplicates import SIGNED, _between_groups, _sign, band_rows, most_different, near_duplicates
 
 
 def brute(texts, size, percent):
@@ -42,6 +42,16 @@ def test_groups_equal_those_of_all_pairs(spark):
         assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_lower_similarities_lose_no_links(spark):
+    texts = []
+    for k in range(300):  # made-up pairs that share 52 of 100 words
+        shared = [f"s{k}x{i}" for i in range(52)]
+        texts += [" ".join(shared + [f"{side}{k}x{i}" for i in range(24)]) for side in "ab"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in near_duplicates(docs, 1, 50).collect())
+    assert (band_rows(80), most_different(80)) == (4, 119)
+
+
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
