@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -82,3 +83,18 @@ def words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     starts = np.flatnonzero(solid & ~before[:-1])
     ends = np.flatnonzero(solid & ~after[1:]) + 1
     return starts, ends, np.searchsorted(at, starts, "right") - 1
+
+
+_BREAK = re.compile(rb"[\t-\r ]")
+
+
+def pieces(text: bytes, size: int = 1 << 22) -> Iterator[bytes]:
+    """A text in parts of about ``size`` bytes that end at white space, so that a long one isn't split into words at once."""
+    start = 0
+    while len(text) - start > size:
+        found = _BREAK.search(text, start + size)
+        if not found:
+            break
+        yield text[start:found.end()]
+        start = found.end()
+    yield text[start:] if start else text

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netlens.llm import common_lines, hilbert_shards, importance, license_scan, near_duplicates, nearest, source_mix, suffix_dedup, token_files, word_encoding
+from netlens.llm import common_lines, filter_audit, hilbert_shards, importance, license_scan, near_duplicates, nearest
+from netlens.llm import ranked_search, source_mix, suffix_dedup, token_files, url_filter, word_encoding
 from netlens.llm.tables import read
 
+#: Hosts and beginnings of paths that are settled without looking at an address's words.
+URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
+
 
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest embeddings of every 20th one."""
@@ -67,3 +71,18 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     by = {"by_source": F.col("source"), "by_language": F.col("lang"), "by_length": F.floor(4 * F.log2("size"))}
     return hilbert_shards.shard(docs, by).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve")
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.search(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def judged_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages may be used, by their address alone."""
+    return url_filter.judge_urls(read(spark, root, "pages"), URL_RULES)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order."""
+    return filter_audit.audit(read(spark, root, "documents"), read(spark, root, "labels"))
