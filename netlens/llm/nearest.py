@@ -98,6 +98,8 @@ def _search(q_ids, q, rounded, best, ids, vectors, block, k) -> None:
     """Put what one block of rows adds into the heaps ``best`` of (score, -vec_id)."""
     about = (rounded.whole @ block.whole.T).astype(np.float64) * (rounded.scale[:, None] * block.scale)
     margin = 1.000001 * ((rounded.length + rounded.error)[:, None] * block.error + rounded.error[:, None] * block.length)
+    # Both ways of computing a product round in double precision; tied rows must not fall on different sides of that.
+    margin += 4 * (q.shape[1] + 4) * np.finfo(float).eps * rounded.length[:, None] * block.length
     about[q_ids[:, None] == ids] = -np.inf
     floor = np.array([b[0][0] if len(b) == k else -np.inf for b in best])
     if len(ids) > k:
@@ -144,7 +146,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tile_queries: int
     vec_id. A query's own vec_id is not among its results. Vectors that are
     null, zero, or hold null or non-finite components take no part, and only
     vectors of the same length are compared. With fewer than ``k`` candidates
-    all are returned. vec_id must be unique; other columns are ignored.
+    all are returned. Rows that share a vec_id are searched and found one by
+    one, and their results are merged. Other columns are ignored.
     The search is exact; ``tile_queries`` and ``part_rows`` only set how much
     work one task gets.
     """

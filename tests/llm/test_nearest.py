@@ -33,6 +33,21 @@ def test_nearest_equals_brute_force(spark):
     assert nearest(docs.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_ties_of_plain_numbers_go_to_the_smaller_id(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.choice([-1.0, 1.0], size=(400, 16))
+    docs = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>").repartition(7)
+    scores = vectors @ vectors.T
+    want = [(q, k, i) for q in range(0, 400, 20) for k, i in enumerate(sorted(set(range(400)) - {q}, key=lambda i: (-scores[q, i], i))[:20], 1)]
+    for sizes in ((10_000, 10_000), (7, 90)):
+        assert sorted(tuple(r)[:3] for r in nearest(docs, F.col("vec_id") % 20 == 0, 20, *sizes).collect()) == want
+
+
+def test_rows_that_share_a_vector_id(spark):
+    docs = spark.createDataFrame([(0, [1.0, 0.0]), (0, [0.0, 1.0]), (1, [2.0, 0.0]), (1, [0.0, 3.0])], "vec_id long, embedding array<double>")
+    assert [tuple(r) for r in sorted(nearest(docs, F.col("vec_id") == 0, 2).collect())] == [(0, 1, 1, 3.0), (0, 2, 1, 2.0)]
+
+
 def test_resampling_keeps_good_documents_it_was_not_shown(spark, data_dir):
     docs, labels = (read(spark, os.path.join(data_dir, "sf0.1"), t) for t in ("documents", "labels"))
     shown = labels.where("doc_id % 2 = 0")
