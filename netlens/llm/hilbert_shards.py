@@ -64,10 +64,14 @@ def shard(docs: DataFrame, columns: dict[str, Column], shards: int = 8) -> DataF
     hold equally many rows, at most one apart; slots count from 0 in each.
     Null values are a range of their own or part of the last. Ties on the
     curve are ordered by a hash of doc_id, then doc_id; reruns agree except
-    between rows that share a doc_id. Names of ``columns`` must not occur in
-    ``docs``.
+    between rows that share a doc_id. A null doc_id is one like others.
+    Columns of ``docs`` may have any names; those called curve, shard or slot
+    are replaced.
     """
-    rows = docs.withColumns(columns)
+    # The rows' own columns travel as one, so that no name among them can clash with those used here.
+    names = [f"`{c}`" for c in docs.columns if c not in ("curve", "shard", "slot")]
+    rows = docs.select(F.struct(*names).alias("row"), "doc_id", *(c.alias(f"by_{n}") for n, c in enumerate(columns.values())))
+    columns = [f"by_{n}" for n in range(len(columns))]
     for name in columns:
         rows = _with_range(rows, name, BITS)
     cell = sum((F.col(f"{name}_range") * (1 << BITS * (len(columns) - 1 - d)) for d, name in enumerate(columns)), F.lit(0))
@@ -84,7 +88,7 @@ def shard(docs: DataFrame, columns: dict[str, Column], shards: int = 8) -> DataF
     rows = rows.join(parts, ["curve", "spread"]).withColumn("number", number)
     rows = rows.withColumn("shard", F.expr(f"number * {shards} div total").cast("int"))
     slot = F.col("number") - F.expr(f"(shard * total + {shards} - 1) div {shards}")
-    return rows.select(*docs.columns, "curve", "shard", slot.alias("slot"))
+    return rows.select("row.*", "curve", "shard", slot.alias("slot"))
 
 
 def write_shards(docs: DataFrame, path: str, columns: dict[str, Column], shards: int = 8) -> None:
