@@ -26,6 +26,12 @@ NOTICES = [
     ("gpl-3", "under the terms of the gnu general public license as published by the free software foundation either version 3 of the license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that "
             "the following conditions are met"),
+    ("gpl-2", "licensed under the gnu general public license version 2"),
+    ("gpl-2", "under the terms of the gnu general public license as published by the free software foundation either version 2 of the license"),
+    ("lgpl", "licensed under the gnu lesser general public license version 3"),
+    ("lgpl", "under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license"),
+    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("cc-by", "licensed under a creative commons attribution 4 0 international license"),
     ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license"),
     ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license"),
     ("all-rights-reserved", "all rights reserved"),
@@ -35,6 +41,10 @@ NOTICES = [
 TELLING = {
     "gpl-3": r"\b(version |v)?3 (0 )?of the gnu general public license\b|"
              r"\bgnu general public license (\D*(version |v))?(2 (0 )?or (version |v)?)?3\b",
+    "gpl-2": r"\b(version |v)?2 (0 )?(only )?of the gnu general public license\b|\bgnu general public license \D*(version |v)?2\b",
+    "lgpl": r"\bgnu (lesser|library) general public license\b",
+    "mpl-2": r"\bmozilla public license (version |v )?2\b",
+    "cc-by": r"\bcommons attribution (\d|international|unported|license)",
     "cc-by-nc": r"\battribution non ?commercial\b",
     "cc-by-sa": r"\battribution share ?alike\b",
 }
@@ -94,30 +104,31 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: list[tuple
     label, start and share. A notice counts from a share of ``coverage``,
     over diagonals at most ``shift`` apart, if as many of its words stand there
     in order and the pattern in ``telling`` for its label is found. Phrases and notices need three
-    words. Null text is empty and has no labels. doc_id must be unique; other
-    columns are ignored.
+    words. Null text is empty and has no labels. Every row is judged by itself,
+    whether its doc_id is null, repeated or neither. Other columns are ignored.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    text = F.coalesce("text", F.lit(""))
+    texts = docs.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("row"))
     words = F.expr(_words("text"))
     values = templates(docs.sparkSession, phrases, notices, telling)
     known = _grams(values, "template", "label", "exact", "grams").withColumnRenamed("at", "template_at")
     # The templates are arguments, a few thousand grams at most, so they can go to every task.
-    votes = _grams(texts.select("doc_id", words.alias("words")), "doc_id").join(F.broadcast(known), "gram").withColumn("diagonal", F.col("at") - F.col("template_at"))
-    place = ["doc_id", "template", "label", "exact", "grams"]
+    votes = _grams(texts.select("doc_id", "row", words.alias("words")), "doc_id", "row").join(F.broadcast(known), "gram").withColumn("diagonal", F.col("at") - F.col("template_at"))
+    place = ["doc_id", "row", "template", "label", "exact", "grams"]
     diagonals = votes.groupBy(*place, "diagonal").agg(F.collect_set("template_at").alias("found"))
 
-    along = Window.partitionBy("doc_id", "template").orderBy("diagonal")
+    along = Window.partitionBy("doc_id", "row", "template").orderBy("diagonal")
     apart = F.when(F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > shift), 1).otherwise(0)
     passages = (diagonals.withColumn("apart", apart).withColumn("passage", F.sum("apart").over(along))
                 .groupBy(*place, "passage").agg(F.min("diagonal").alias("start"), F.max("diagonal").alias("last"),
                      F.flatten(F.collect_list("found")).alias("found"))
                 .withColumn("share", F.size(F.array_distinct("found")) / F.col("grams")))
     likely = passages.where(F.when(F.col("exact"), F.col("share") == 1).otherwise(F.col("share") >= coverage))
-    likely = stored(likely.groupBy("doc_id").agg(
+    likely = stored(likely.groupBy(F.col("doc_id").alias("of"), F.col("row").alias("of_row")).agg(
         F.collect_list(F.struct("template", "label", "exact", "start", "last", "share")).alias("passages")), "licence-passages")
 
     notices_row = values.agg(F.sort_array(F.collect_list(F.struct("template", "words", "telling"))).alias("notices"))
-    found = (texts.join(likely, "doc_id", "left").withColumn("words", words)
+    found = (texts.join(likely, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("row") == F.col("of_row")), "left").withColumn("words", words)
              .withColumn("passages", F.coalesce("passages", F.expr("array()"))).crossJoin(F.broadcast(notices_row))
              .select("doc_id", F.size("words").cast("long").alias("n_words"),
                      F.expr(_verified(coverage, shift)).alias("found")))

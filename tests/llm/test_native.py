@@ -110,26 +110,35 @@ def test_related_licences_are_told_apart(spark):
     gnu = "This program is licensed under the GNU {}."
     terms = "Redistribute it under the terms of {} as published by the Free Software Foundation{}."
     texts = {
-        creative.format("Attribution 4.0"): "",
+        creative.format("Attribution 4.0"): "cc-by",
         creative.format("Attribution-ShareAlike 4.0"): "cc-by-sa",
         creative.format("Attribution-Share Alike 4.0"): "cc-by-sa",
         creative.format("Attribution-NonCommercial 4.0"): "cc-by-nc",
         creative.format("Attribution-NonCommercial-ShareAlike 4.0"): "cc-by-nc",
         creative.format("Attribution-NoDerivatives 4.0"): "",
-        gnu.format("General Public License version 2"): "",
-        gnu.format("General Public License, version 2, not version 3"): "",
-        gnu.format("General Public License version 2 or version 3"): "gpl-3",
+        gnu.format("General Public License version 2"): "gpl-2",
+        gnu.format("General Public License, version 2, not version 3"): "gpl-2",
+        gnu.format("General Public License version 2 or version 3"): "gpl-2,gpl-3",
         gnu.format("General Public License, version 3"): "gpl-3",
         gnu.format("General Public License (GPL) v3.0"): "gpl-3",
-        gnu.format("Lesser General Public License version 3"): "",
-        terms.format("the GNU General Public License", ", either version 2 of the License, or any later version"): "",
+        gnu.format("Lesser General Public License version 3"): "lgpl",
+        terms.format("the GNU General Public License", ", either version 2 of the License, or any later version"): "gpl-2",
         terms.format("the GNU General Public License", ", either version 3 of the License, or any later version"): "gpl-3",
         terms.format("version 3 of the GNU General Public License", ""): "gpl-3",
+        terms.format("the GNU Lesser General Public License", ", either version 3 of the License, or any later version"): "lgpl",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2",
+        "This Source Code Form is subject to the terms of the Common Public License, v. 1.0.": "",
     }
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {list(texts)[r.doc_id]: r.labels for r in scan(docs).collect()} == texts
 
 
+def test_licences_of_rows_with_repeated_and_missing_ids(spark):
+    rows = [(1, "under the mit license"), (1, "nothing here at all"), (1, "under the mit license"), (None, "so cc by nc"), (None, "nothing"), (None, None)]
+    found = scan(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "base_labels", "n_base").collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [(1, "mit", 1), (1, "", 0), (1, "mit", 1), (None, "cc-by-nc", 1), (None, "", 0), (None, "", 0)]))
+
+
 def test_curve_goes_from_neighbour_to_neighbour():
     for dims, bits in ((2, 3), (3, 3), (3, 4)):
         places = curve(dims, bits)
@@ -150,3 +159,13 @@ def test_shards_are_equal_runs_of_the_curve(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert all(max(runs[k]) <= min(runs[k + 1]) for k in range(7))
     assert shard(docs.limit(0), {"by_source": F.col("source")}).count() == 0
+
+
+def test_shards_of_rows_with_any_column_names(spark):
+    names = ["total", "value", "base", "number", "spread", "curve", "row", "by_0", "n", "slot", "a.b"]
+    rows = [(i if i % 9 else None, "abc"[i % 3], *range(i, i + len(names))) for i in range(90)]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id long", "source string", *(f"`{n}` long" for n in names)]))
+    found = shard(docs, {"source": F.col("source"), "total": F.col("total")}, 4)
+    kept = [n for n in names if n not in ("curve", "slot")]
+    assert found.columns == ["doc_id", "source", *kept, "curve", "shard", "slot"]
+    assert sorted(tuple(r[n] for n in kept) for r in found.collect()) == sorted(tuple(r[2 + names.index(n)] for n in kept) for r in rows)
