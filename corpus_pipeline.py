@@ -1,7 +1,12 @@
 """From raw documents to training tokens: filter, de-duplicate, mix, encode.
 
 Each stage takes the documents that the stage before kept, and writes what it
-keeps to the shared folder for the next one.
+keeps to the shared folder for the next one. Stages take any further columns
+along, whatever their names, up to the last one. An empty table stays empty.
+Rows without a doc_id can't be told apart, so the first stages drop them; rows
+that repeat a doc_id count as one document and stay or go together. Null and
+empty texts hold no word, so the quality classifier rejects them; the later
+stages would pass them on unchanged, except that the mix takes nothing of them.
 """
 
 from __future__ import annotations
@@ -17,6 +22,10 @@ from netlens.llm.tables import read, stored
 from netlens.llm.word_encoding import encode
 
 
+#: In UTF-8 read byte by byte: a whole character of several bytes, which stays, or a byte left over from one.
+PART_OF_CHARACTER = r"((?:[\xC2-\xDF]|[\xE0-\xEF][\x80-\xBF]|[\xF0-\xF4][\x80-\xBF]{2})[\x80-\xBF])|[\x80-\xFF]"
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that read like those labelled good."""
     chosen = resample(docs, read(spark, sf_dir, "labels")).where("kept").select("doc_id")
@@ -33,18 +42,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A cut can fall inside a character of several bytes; the rest of it goes.
     """
+    bytes_left = F.regexp_replace(F.decode("kept", "ISO-8859-1"), PART_OF_CHARACTER, "$1")
     cut = remove_repeats(docs).where("n_removed > 0").select(
-        F.col("doc_id").alias("cut_id"), F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "").alias("left_text"))
-    text = F.when(F.col("cut_id").isNull(), F.col("text")).otherwise(F.col("left_text"))
-    return (docs.join(cut, F.col("doc_id") == F.col("cut_id"), "left").where("cut_id is null or left_text <> ''")
-            .withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(docs.columns))
+        "doc_id", F.encode(bytes_left, "ISO-8859-1").cast("string").alias("left_text")).dropDuplicates(["doc_id"])
+    text = F.coalesce("cut.left_text", "docs.text")
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return (docs.alias("docs").join(cut.alias("cut"), "doc_id", "left").where("cut.left_text is null or cut.left_text <> ''")
+            .select(*(new[c].alias(c) if c in new else F.col(f"docs.`{c}`") for c in docs.columns)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them, to the nearest whole number."""
     taken = mix(docs).where("taken > 0").select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
-    return (docs.join(taken.where("copies > 0"), "doc_id")
-            .withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns))
+    draws = taken.where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "copies")))
+    return docs.alias("docs").join(draws.alias("draws"), "doc_id").select(*(F.col(f"docs.`{c}`") for c in docs.columns))
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
