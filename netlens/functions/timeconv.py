@@ -25,3 +25,23 @@ def ntz_to_epoch(ts: Column) -> Column:
 def hour_start(seconds: Column) -> Column:
     """The UTC hour containing an epoch second, as ``TIMESTAMP_NTZ``."""
     return epoch_to_ntz(F.floor(seconds / F.lit(3600)).cast("bigint") * F.lit(3600))
+
+
+def start_of(unit: str, ts: Column) -> Column:
+    """The HOUR or DAY that holds a ``TIMESTAMP_NTZ``, by its own wall clock."""
+    seconds = F.lit({"HOUR": 3600, "DAY": 86400}[unit])
+    return epoch_to_ntz(F.floor(ntz_to_epoch(ts) / seconds).cast("bigint") * seconds)
+
+
+def to_local(ts: Column, zone: str) -> Column:
+    """A UTC ``TIMESTAMP_NTZ`` as the wall clock of a time zone shows it."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), ts)
+
+
+def from_local(ts: Column, zone: str) -> Column:
+    """A zone's wall clock as UTC.
+
+    A time that the clocks show twice is the first of both; one that they
+    skip is the moment at which they are put forward.
+    """
+    return F.convert_timezone(F.lit(zone), F.lit("UTC"), ts)

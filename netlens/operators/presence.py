@@ -221,3 +221,82 @@ def reconnect_gaps(drops: DataFrame, presence: DataFrame) -> DataFrame:
             .select("device_id", "subscriber", "dropped_after", "reconnected_at",
                     F.timestamp_diff("SECOND", F.col("dropped_after"), F.col("reconnected_at"))
                     .alias("gap_seconds")))
+
+
+def counting_polls(captures: DataFrame, needs: dict[str, tuple[str, ...]]) -> DataFrame:
+    """Polls whose needed commands all have a body, by router prefix; an empty body is one too.
+
+    ``captures`` holds one copy per command, see ``latest_captures``.
+    """
+    needed = [F.when(F.col("device_id").startswith(prefix), F.col("command").isin(*commands)) for prefix, commands in needs.items()]
+    count = F.coalesce(*[F.when(F.col("device_id").startswith(prefix), F.lit(len(commands))) for prefix, commands in needs.items()])
+    return (captures.filter(F.col("body").isNotNull() & F.coalesce(*needed))
+            .groupBy(*POLL_KEY).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") == count).select(*POLL_KEY))
+
+
+def in_sequence(polls: DataFrame) -> DataFrame:
+    """``poll_sequence`` of polls that are already known to count."""
+    return poll_sequence(polls.withColumn("ok", F.lit(True)))
+
+
+def runs(sightings: DataFrame, sequence: DataFrame, keys: list[str]) -> DataFrame:
+    """Maximal runs of a router's consecutive polls at which ``keys`` were seen.
+
+    Columns: device_id, the keys, first_seen, last_seen and polls.  Sightings
+    at polls outside ``sequence`` don't count.
+    """
+    seen = sightings.select(*POLL_KEY, *keys).distinct().join(sequence.select(*POLL_KEY, "seq"), POLL_KEY)
+    by_key = Window.partitionBy("device_id", *keys).orderBy("seq")
+    return (seen.withColumn("_run", F.col("seq") - F.row_number().over(by_key))
+            .groupBy("device_id", *keys, "_run")
+            .agg(F.min("poll_ts").alias("first_seen"), F.max("poll_ts").alias("last_seen"), F.count(F.lit(1)).alias("polls"))
+            .drop("_run"))
+
+
+def segment_outages(sessions: DataFrame, sequence: DataFrame) -> DataFrame:
+    """Runs of polls at which a segment had no session, although it had one just before.
+
+    ``sessions`` has the poll, segment and subscriber of every session.  A
+    segment is missing, not reported as down, so an outage shows as a gap
+    between two sightings, or after the last one.
+    """
+    up = sessions.groupBy(*POLL_KEY, "segment").agg(F.countDistinct("subscriber").alias("subscribers"))
+    by_segment = Window.partitionBy("device_id", "segment").orderBy("poll_ts")
+    return (up.join(sequence.select(*POLL_KEY, "next_poll"), POLL_KEY)
+            .withColumn("restored_at", F.lead("poll_ts").over(by_segment))
+            .filter(F.col("next_poll").isNotNull() & ~F.col("next_poll").eqNullSafe(F.col("restored_at")))
+            .select("device_id", "segment", F.col("poll_ts").alias("last_up"), F.col("next_poll").alias("first_down"),
+                    "restored_at", "subscribers"))
+
+
+def session_durations(presence: DataFrame, sequence: DataFrame) -> DataFrame:
+    """Length of every episode that a later poll ended.
+
+    ``presence`` has the poll, subscriber and connected_seconds, what the
+    router says about the connection, or null.  Its value at the episode's
+    last poll counts; without one, the time between first and last poll.
+    """
+    seen = presence.groupBy(*POLL_KEY, "subscriber").agg(F.max("connected_seconds").alias("walk")).join(
+        sequence.select(*POLL_KEY, "seq", "is_last"), POLL_KEY)
+    by_subscriber = Window.partitionBy("device_id", "subscriber").orderBy("seq")
+    episodes = (seen.withColumn("_run", F.col("seq") - F.row_number().over(by_subscriber))
+                .groupBy("device_id", "subscriber", "_run")
+                .agg(F.min("poll_ts").alias("first_seen"), F.max("poll_ts").alias("last_seen"),
+                     F.max_by("walk", "seq").alias("walk"), F.max("is_last").alias("open"))
+                .filter(~F.col("open")))
+    between = F.timestamp_diff("SECOND", F.col("first_seen"), F.col("last_seen"))
+    return episodes.select("device_id", "subscriber", "first_seen", "last_seen", F.coalesce("walk", between).alias("duration_seconds"),
+                           F.when(F.col("walk").isNotNull(), "walk").otherwise("polls").alias("source"))
+
+
+def status_report(last_sightings: DataFrame, traffic: DataFrame) -> DataFrame:
+    """One row per router and subscriber that either side knows.
+
+    ``last_sightings`` has online, last_seen, vlan and address, ``traffic``
+    the latest download, upload and latest_timestamp, both one row per key.
+    """
+    key = ["device_id", "subscriber"]
+    blank = lambda c: F.nullif(F.col(c), F.lit("")).alias(c)
+    return (last_sightings.join(traffic, key, "full_outer")
+            .select(*key, F.coalesce("online", F.lit(False)).alias("online"), "last_seen", blank("vlan"), blank("address"),
+                    "download", "upload", "latest_timestamp"))

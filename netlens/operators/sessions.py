@@ -118,3 +118,19 @@ def active_sessions(lines: DataFrame, name_field: int = 3) -> DataFrame:
             .select(*POLL_KEY, "line_no",
                     F.get(F.col("_f"), name_field - 1).alias("name"),
                     F.element_at(F.col("_f"), -1).alias("address")))
+
+
+#: An IPv4 address in dotted form.
+IPV4 = r"^((25[0-5]|2[0-4]\d|[01]?\d?\d)\.){3}(25[0-5]|2[0-4]\d|[01]?\d?\d)$"
+
+
+def active_addresses(lines: DataFrame) -> DataFrame:
+    """Subscriber and address of ``/ppp active print`` lines, with or without their flag.
+
+    The address is the last field and the name the fourth from the end, so a
+    missing flag column moves neither.  Lines that don't end in an IPv4
+    address, such as headers, are left out.
+    """
+    return (lines.withColumn("_f", fields(F.col("line"))).filter(F.size("_f") >= 4)
+            .select(*POLL_KEY, F.element_at("_f", -1).alias("address"), F.element_at("_f", -4).alias("subscriber"))
+            .filter(F.col("address").rlike(IPV4)))

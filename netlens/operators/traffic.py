@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from netlens.constants import REPORT_SHIFT_HOURS
 from netlens.functions.naming import HUAWEI, MIKROTIK, VendorProfile
-from netlens.functions.timeconv import epoch_to_ntz, hour_start
+from netlens.functions.timeconv import epoch_to_ntz, hour_start, to_local
 
 _SHIFT = "CAST(18446744073709551616 AS DECIMAL(38,0))"   # 2**64: one slot per clock
 _OFFSET = "CAST(9223372036854775808 AS DECIMAL(38,0))"   # 2**63: makes any bigint value non-negative
@@ -85,13 +85,18 @@ def label_samples(samples: DataFrame, labelled_items: DataFrame) -> DataFrame:
             .select("vendor", "host", "itemid", "subscriber", "metric", "clock", "value"))
 
 
-def report_timestamp(clock: Column, shift_hours: int = REPORT_SHIFT_HOURS) -> Column:
-    """A sample clock as the report's timestamp: UTC wall clock plus the shift."""
-    return epoch_to_ntz(clock + F.lit(shift_hours * 3600))
+def report_timestamp(clock: Column, shift_hours: int = REPORT_SHIFT_HOURS, source_tz: str = "UTC") -> Column:
+    """A sample clock as the report's timestamp: the database's wall clock plus the shift.
+
+    ``source_tz`` is the time zone of the monitoring database.  The shift is
+    added to its wall clock, as the report always did, so it is not undone
+    when that zone changes its clocks.
+    """
+    return F.timestamp_add("HOUR", F.lit(shift_hours), to_local(epoch_to_ntz(clock), source_tz))
 
 
 def subscriber_traffic(labelled: DataFrame, profile: VendorProfile,
-                       shift_hours: int = REPORT_SHIFT_HOURS) -> DataFrame:
+                       shift_hours: int = REPORT_SHIFT_HOURS, source_tz: str = "UTC") -> DataFrame:
     """Pivot each subscriber's latest samples into one report row.
 
     A metric column is the largest latest value of the subscriber's items
@@ -103,14 +108,14 @@ def subscriber_traffic(labelled: DataFrame, profile: VendorProfile,
     return (labelled.groupBy("host", "subscriber")
             .agg(*metric_aggs, F.max("clock").alias("_clock"))
             .select("host", "subscriber", *profile.metric_columns,
-                    report_timestamp(F.col("_clock"), shift_hours).alias("latest_timestamp")))
+                    report_timestamp(F.col("_clock"), shift_hours, source_tz).alias("latest_timestamp")))
 
 
 def traffic_report(history: DataFrame, items: DataFrame, hosts: DataFrame,
-                   profile: VendorProfile) -> DataFrame:
+                   profile: VendorProfile, source_tz: str = "UTC") -> DataFrame:
     """Latest traffic per subscriber of one vendor."""
     labelled = label_samples(latest_samples(history), subscriber_items(items, hosts, profile))
-    return subscriber_traffic(labelled, profile)
+    return subscriber_traffic(labelled, profile, source_tz=source_tz)
 
 
 def traffic_table_schema(profile: VendorProfile) -> T.StructType:

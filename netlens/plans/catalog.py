@@ -82,4 +82,12 @@ QUERIES = {
     "drop_risk_model": presence.drop_risk_model,
     "traffic_anomaly_scores": traffic.traffic_anomaly_scores,
     "subscriber_traffic_clusters": traffic.subscriber_traffic_clusters,
+    "subscriber_status_report": presence.subscriber_status_report,
+    "address_assignments": presence.address_assignments,
+    "access_segment_outages": presence.access_segment_outages,
+    "session_durations": presence.session_durations,
+    "subscriber_usage_daily": traffic.subscriber_usage_daily,
+    "router_busy_hour": traffic.router_busy_hour,
+    "vlan_discovery_changes": discovery.vlan_discovery_changes,
+    "service_session_trend": discovery.service_session_trend,
 }

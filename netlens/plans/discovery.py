@@ -12,10 +12,11 @@ from netlens.constants import (CMD_ENT_NAME, CMD_IF_ALIAS, CMD_IF_NAME, CMD_LOGI
 from netlens.operators import discovery as dv
 from netlens.operators import gauges as gg
 from netlens.operators.sessions import assemble_sessions
-from netlens.operators.varbinds import walk_values
+from netlens.operators.presence import counting_polls, in_sequence
+from netlens.operators.varbinds import snmp_varbinds, walk_values
 from netlens.plans.inputs import huawei_varbinds
 from netlens.sinks.store import append_rows, create_table_if_absent, write_text_groups
-from netlens.sources.captures import POLL_KEY, all_lines, dense_lines, latest_captures
+from netlens.sources.captures import POLL_KEY, all_lines, capture_lines, dense_lines, latest_captures
 from netlens.sources.tables import Tables
 
 
@@ -163,3 +164,20 @@ def pppoe_server_documents(spark: SparkSession, root: str) -> DataFrame:
     latest = latest_captures(t.captures, t.polls, commands=[CMD_SERVERS], device_prefix=MIKROTIK_PREFIX)
     rows = dv.pppoe_servers(dense_lines(latest))
     return dv.lld_documents(rows, latest.select(*POLL_KEY), dv.SERVER_MACROS, wrap=False, order="server_no")
+
+
+def vlan_discovery_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Allowed VLAN indexes that appeared, disappeared or changed alias since the router's previous inventory."""
+    t = Tables(spark, root)
+    commands = (CMD_VLAN_TOTAL, CMD_IF_ALIAS)
+    landed = t.vlan_walks.select(*POLL_KEY, F.lit(True).alias("ok"))
+    walks = latest_captures(t.vlan_walks, landed, commands=commands, device_prefix=HUAWEI_PREFIX)
+    inventory = dv.discover_vlans(snmp_varbinds(capture_lines(walks)), t.vlan_allow)
+    return dv.inventory_changes(inventory, in_sequence(counting_polls(walks, {HUAWEI_PREFIX: commands})))
+
+
+def service_session_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Daily minimum, maximum and mean sessions of every configured PPPoE service."""
+    t = Tables(spark, root)
+    latest = latest_captures(t.captures, t.polls, commands=[CMD_TERSE], device_prefix=MIKROTIK_PREFIX).filter(F.col("body").isNotNull())
+    return gg.service_trend(gg.sessions_per_service(dense_lines(latest), t.pppoe_services, latest.select(*POLL_KEY)))

@@ -5,22 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netlens.constants import (CMD_ACTIVE, CMD_LOGIN, CMD_TERSE, HUAWEI_PREFIX, MIKROTIK_PREFIX,
+from netlens.constants import (CMD_ACTIVE, CMD_IP, CMD_LOGIN, CMD_TERSE, CMD_VLAN, HUAWEI_PREFIX, MIKROTIK_PREFIX,
                                OID_SESSION_LOGIN, OID_VLAN_PPPOE_TOTAL)
+from netlens.functions.naming import HUAWEI, MIKROTIK
 from netlens.functions.text import body_lines, is_blank
 from netlens.operators import presence as pr
 from netlens.operators.analytics import drop_features, drop_risk, train_drop_model
 from netlens.operators.analytics import session_count_forecast as forecast_sessions
 from netlens.operators.graph import connected_components
-from netlens.operators.sessions import HUAWEI_SESSION_COMMANDS, session_csv_lines, with_terse
+from netlens.operators.sessions import (HUAWEI_SESSION_COMMANDS, active_addresses, huawei_session_walks,
+                                        session_csv_lines, with_terse)
+from netlens.operators.sessions import assemble_sessions as join_walks
+from netlens.operators.sessions import terse_sessions as parse_terse
 from netlens.operators.sessions import active_sessions as parse_active
-from netlens.operators.traffic import all_subscriber_items
+from netlens.operators.traffic import all_subscriber_items, traffic_report
 from netlens.operators.varbinds import oid_column as select_subtree
 from netlens.operators.varbinds import oid_index, with_varbind
 from netlens.operators.varbinds import snmp_varbinds as parse_varbinds
 from netlens.plans.inputs import (both_vendor_sessions, huawei_sessions, huawei_varbinds, mikrotik_terse,
                                   presence, presence_from)
-from netlens.sources.captures import POLL_KEY, all_lines, latest_captures
+from netlens.sources.captures import POLL_KEY, all_lines, dense_lines, latest_captures
 from netlens.sources.captures import capture_lines as split_capture_lines
 from netlens.sources.tables import Tables
 
@@ -281,3 +285,74 @@ def drop_risk_model(spark: SparkSession, root: str) -> DataFrame:
     model = train_drop_model(features)
     features.unpersist()
     return drop_risk(features, model)
+
+
+def _needed_captures(t: Tables, needs: dict[str, tuple[str, ...]]) -> DataFrame:
+    """The captures that count of each router's needed commands, by router prefix."""
+    wanted = F.lit(False)
+    for prefix, commands in needs.items():
+        wanted = wanted | (F.col("device_id").startswith(prefix) & F.col("command").isin(*commands))
+    return latest_captures(t.captures.filter(wanted), t.polls)
+
+
+def _of_vendor(rows: DataFrame, prefix: str) -> DataFrame:
+    return rows.filter(F.col("device_id").startswith(prefix))
+
+
+ADDRESS_COMMANDS = {HUAWEI_PREFIX: (CMD_LOGIN, CMD_IP), MIKROTIK_PREFIX: (CMD_ACTIVE,)}
+SEGMENT_COMMANDS = {HUAWEI_PREFIX: (CMD_LOGIN, CMD_VLAN), MIKROTIK_PREFIX: (CMD_TERSE,)}
+
+
+def address_assignments(spark: SparkSession, root: str) -> DataFrame:
+    """Which subscriber held which address, from when to when."""
+    caps = _needed_captures(Tables(spark, root), ADDRESS_COMMANDS)
+    hw = join_walks(parse_varbinds(split_capture_lines(_of_vendor(caps, HUAWEI_PREFIX)))).filter(F.col("ip_address") != "")
+    held = (hw.select(*POLL_KEY, F.col("ip_address").alias("address"), F.col("login").alias("subscriber"))
+            .unionByName(active_addresses(all_lines(_of_vendor(caps, MIKROTIK_PREFIX)))))
+    return pr.runs(held, pr.in_sequence(pr.counting_polls(caps, ADDRESS_COMMANDS)), ["address", "subscriber"])
+
+
+def access_segment_outages(spark: SparkSession, root: str) -> DataFrame:
+    """When all sessions of a router's VLAN were gone, how many subscribers it hit and when service returned."""
+    caps = _needed_captures(Tables(spark, root), SEGMENT_COMMANDS)
+    hw = join_walks(parse_varbinds(split_capture_lines(_of_vendor(caps, HUAWEI_PREFIX)))).filter(F.col("vlan").isNotNull())
+    mk = parse_terse(dense_lines(_of_vendor(caps, MIKROTIK_PREFIX))).filter(F.col("vlan") != "")
+    sessions = (hw.select(*POLL_KEY, F.col("vlan").cast("string").alias("segment"), F.col("login").alias("subscriber"))
+                .unionByName(mk.select(*POLL_KEY, F.col("vlan").alias("segment"), F.col("name").alias("subscriber"))))
+    return pr.segment_outages(sessions, pr.in_sequence(pr.counting_polls(caps, SEGMENT_COMMANDS)))
+
+
+def session_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Length of every completed online episode, by the router's connection time or else by the polls."""
+    t = Tables(spark, root)
+    walks = huawei_session_walks(huawei_varbinds(t, HUAWEI_SESSION_COMMANDS)).filter(F.col("login").isNotNull())
+    hw = walks.select(*POLL_KEY, F.col("login").alias("subscriber"), F.col("time").try_cast("bigint").alias("connected_seconds"))
+    mk = mikrotik_terse(t).filter(F.col("has_name")).select(
+        *POLL_KEY, F.col("name").alias("subscriber"), F.lit(None).cast("bigint").alias("connected_seconds"))
+    return pr.session_durations(hw.unionByName(mk), pr.poll_sequence(t.polls))
+
+
+def _last_sightings(t: Tables) -> DataFrame:
+    """Each subscriber's last sighting on a router, with the VLAN and address it had there."""
+    hw, mk = both_vendor_sessions(t)
+    hw = (hw.groupBy(*POLL_KEY, F.col("login").alias("subscriber"))
+          .agg(F.max(F.struct("snmp_index", F.col("vlan").cast("string").alias("vlan"), F.col("ip_address").alias("address"))).alias("s"))
+          .select(*POLL_KEY, "subscriber", "s.vlan", "s.address"))
+    mk = (mk.filter(F.col("has_name")).groupBy(*POLL_KEY, F.col("name").alias("subscriber"))
+          .agg(F.max_by("vlan", "line_no").alias("vlan")).withColumn("address", F.lit(None).cast("string")))
+    last = (hw.unionByName(mk).groupBy("device_id", "subscriber")
+            .agg(F.max("poll_ts").alias("poll_ts"), F.max_by(F.struct("vlan", "address"), "poll_ts").alias("s")))
+    active = active_addresses(all_lines(_needed_captures(t, {MIKROTIK_PREFIX: (CMD_ACTIVE,)})))
+    active = active.groupBy(*POLL_KEY, "subscriber").agg(F.max("address").alias("active_address"))
+    latest = pr.latest_valid_polls(t.polls).withColumnRenamed("poll_ts", "latest")
+    return (last.join(active, [*POLL_KEY, "subscriber"], "left").join(latest, "device_id", "left")
+            .select("device_id", "subscriber", (F.col("poll_ts") == F.col("latest")).alias("online"), F.col("poll_ts").alias("last_seen"),
+                    "s.vlan", F.coalesce("s.address", "active_address").alias("address")))
+
+
+def subscriber_status_report(spark: SparkSession, root: str) -> DataFrame:
+    """One row per subscriber and router: online or not, where last seen, and its latest traffic."""
+    t = Tables(spark, root)
+    hw, mk = (traffic_report(t.history_uint, t.zbx_items, t.zbx_hosts, profile)
+              .select(F.col("host").alias("device_id"), "subscriber", "download", "upload", "latest_timestamp") for profile in (HUAWEI, MIKROTIK))
+    return pr.status_report(_last_sightings(t), hw.unionByName(mk))

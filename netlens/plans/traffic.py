@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from netlens.functions.naming import HUAWEI, MIKROTIK, VendorProfile
 from netlens.operators import traffic as tr
+from netlens.operators import usage
 from netlens.operators.analytics import cluster_subscribers, traffic_profiles
 from netlens.operators.analytics import traffic_anomaly_scores as anomaly_scores
 from netlens.sinks.store import VersionedStore
 from netlens.sources.tables import Tables
 
 
+#: The provider's own time zone, in which reports count days and hours.
+LOCAL_ZONE = "America/Sao_Paulo"
+
+
 def latest_samples(spark: SparkSession, root: str) -> DataFrame:
     """Every item's latest clock and the largest value at that clock."""
     return tr.latest_samples(Tables(spark, root).history_uint)
@@ -114,3 +119,15 @@ def subscriber_traffic_clusters(spark: SparkSession, root: str) -> DataFrame:
     segments = cluster_subscribers(profiles)
     profiles.unpersist()
     return segments
+
+
+def subscriber_usage_daily(spark: SparkSession, root: str, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Bytes downloaded and uploaded per subscriber and local day."""
+    t = Tables(spark, root)
+    return usage.subscriber_usage_daily(t.history_uint, tr.all_subscriber_items(t.zbx_items, t.zbx_hosts), zone)
+
+
+def router_busy_hour(spark: SparkSession, root: str, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The busiest local hour of every router and day, by download."""
+    t = Tables(spark, root)
+    return usage.router_busy_hour(t.history_uint, tr.all_subscriber_items(t.zbx_items, t.zbx_hosts), zone)

@@ -66,6 +66,9 @@ SCHEMAS: dict[str, T.StructType] = {
     ]),
 }
 
+#: VLAN inventory walks have a table of their own, in the form of ``captures``.
+SCHEMAS["vlan_walks"] = SCHEMAS["captures"]
+
 
 def table_path(root: str, name: str) -> str:
     """Where a table lives under a data root: ``<root>/<name>.parquet``."""
