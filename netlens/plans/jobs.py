@@ -12,23 +12,23 @@ from pyspark.sql import functions as F
 from netlens.functions.naming import HUAWEI, MIKROTIK
 from netlens.plans import discovery, enrich, health, presence, traffic
 from netlens.sinks.store import VersionedStore, write_text_groups
+from netlens.sources.tables import Tables
+from netlens.streaming.common import table_glob
+from netlens.streaming.presence import HUAWEI_RULE, MIKROTIK_RULE, PresenceRule, catch_up, in_poll_order
 
 
-def _store_presence(spark: SparkSession, target: str, online: DataFrame, offline: DataFrame) -> dict[str, DataFrame]:
-    """Store the presence tables after all polls landed so far, as one new version.
+def _sync_presence(spark: SparkSession, root: str, target: str, rule: PresenceRule) -> dict[str, DataFrame]:
+    """Bring the stored online and offline tables up to the polls landed so far.
 
-    Both tables come from a replay in poll order, so a poll that landed late
-    counts where it belongs, and a rerun stores the same rows again.
+    Only captures that landed since the last run are read.  A poll counts in
+    its place however late it landed: its router is then replayed alone.
     """
-    store = VersionedStore(spark, target)
-    latest = store.latest_version()
-    store.commit(0 if latest is None else latest + 1, {"online": online, "offline": offline})
-    return {name: store.read(name) for name in ("online", "offline")}
+    return catch_up(spark, table_glob(root, "captures"), lambda: Tables(spark, root).polls, rule, target, choose=in_poll_order)
 
 
 def run_huawei_presence_sync(spark: SparkSession, root: str, target: str, export_path: str | None = None):
     """Huawei presence job; optionally also writes each poll's session CSV."""
-    tables = _store_presence(spark, target, presence.huawei_presence_sync(spark, root), presence.huawei_presence_replay(spark, root))
+    tables = _sync_presence(spark, root, target, HUAWEI_RULE)
     if export_path:
         run_session_list_export(spark, root, export_path)
     return tables
@@ -36,7 +36,7 @@ def run_huawei_presence_sync(spark: SparkSession, root: str, target: str, export
 
 def run_mikrotik_presence_sync(spark: SparkSession, root: str, target: str):
     """MikroTik presence job."""
-    return _store_presence(spark, target, presence.mikrotik_presence_sync(spark, root), presence.mikrotik_presence_replay(spark, root))
+    return _sync_presence(spark, root, target, MIKROTIK_RULE)
 
 
 def run_session_list_export(spark: SparkSession, root: str, path: str) -> None:
