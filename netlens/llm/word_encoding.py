@@ -3,7 +3,8 @@
 A text falls into pre-tokens, which BPE encodes independently of each other.
 The corpus's distinct pre-tokens are brought together and encoded once each.
 The most frequent ones, a bounded table, go to every task; the others find
-their ids by a join on the word and return to their position in the text.
+their ids by a join on the word and return to their position in the text. A
+pre-token that the corpus holds only once is encoded where it stands.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ Batches = Iterator[pa.RecordBatch]
 #: How byte-level BPE of this vocabulary splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 UNKNOWN = 0xFFFFFFFF
+#: A byte that no UTF-8 text holds, between the words of a list.
+BETWEEN = b"\xff"
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -85,91 +88,124 @@ def _distinct(batches: Batches) -> Batches:
 
 
 def _encode(lines: bytes):
-    """Ids of each word, and the bytes that the token table has for them."""
+    """Ids of each word."""
 
     def encode(batches: Batches) -> Batches:
         encode_word = _encoding(lines).encode_ordinary
-        spelled = {rank: token for token, rank in _ranks(lines).items()}
         for batch in batches:
             words = batch.column("word")
-            ids = [encode_word(w) for w in words.to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [words, batch.column("n"), pa.array([array("I", x).tobytes() for x in ids], pa.binary()),
-                 pa.array([b"".join(map(spelled.__getitem__, x)) for x in ids], pa.binary())], names=["word", "n", "ids", "decoded"])
+                [words, batch.column("n"), pa.array([_packed(encode_word(w)) for w in words.to_pylist()], pa.binary())], names=["word", "n", "ids"])
 
     return encode
 
 
+def _packed(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
 def _numbered(common):
-    """Each text as numbers of common pre-tokens, and a row for every other pre-token with its position."""
+    """Each text as numbers of its pre-tokens: those in the common table first, then the text's own ones, which go along."""
 
     def number(batches: Batches) -> Batches:
         known = {word: k for k, word in enumerate(common.value.column("word").to_pylist())}.get
+        first = common.value.num_rows
         pack = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
-            ids = batch.column("doc_id").to_pylist()
-            out: dict[str, list] = {"doc_id": [], "position": [], "word": [], "numbers": []}
-            for row, pieces in _texts(batch):
-                numbers = np.fromiter(map(known, pieces, repeat(UNKNOWN)), np.uint32, len(pieces))
-                rest = np.flatnonzero(numbers == UNKNOWN).tolist()
-                out["doc_id"] += [ids[row]] * (len(rest) + 1)
-                out["position"] += [*rest, -1]
-                out["word"] += [*(pieces[k] for k in rest), None]
-                out["numbers"] += [*[None] * len(rest), pack(numbers.view(np.uint8).reshape(-1, 4).T.tobytes())]
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema(
-                [("doc_id", pa.int64()), ("position", pa.int32()), ("word", pa.string()), ("numbers", pa.binary())]))
+            packed, own = [], []
+            for _, words in _texts(batch):
+                numbers = np.fromiter(map(known, words, repeat(UNKNOWN)), np.uint32, len(words))
+                places: dict[str, int] = {}
+                for k in np.flatnonzero(numbers == UNKNOWN).tolist():
+                    numbers[k] = first + places.setdefault(words[k], len(places))
+                packed.append(pack(numbers.view(np.uint8).reshape(-1, 4).T.tobytes()))
+                own.append(pack(BETWEEN.join([w.encode() for w in places])) if places else b"")
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("match"), pa.array(packed, pa.binary()), pa.array(own, pa.binary())],
+                names=["doc_id", "match", "numbers", "own"])
 
     return number
 
 
-def _reassemble(common):
-    """Ids and decoded bytes of each text, its words' in order of position."""
+def _unpacked(own: pa.Array) -> list[list[bytes]]:
+    """Each text's own words."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    return [unpack(words).split(BETWEEN) if words else [] for words in own.to_pylist()]
+
+
+def _own_words(batches: Batches) -> Batches:
+    """A row for each text and word of its own."""
+    for batch in batches:
+        own = _unpacked(batch.column("own"))
+        rows = np.repeat(np.arange(len(own)), list(map(len, own)))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("match").take(pa.array(rows)), pa.array(chain.from_iterable(own), pa.binary()).cast(pa.string())], names=["match", "word"])
+
+
+def _reassemble(common, lines: bytes):
+    """Ids and decoded bytes of each text, its words' in order of position. Words found nowhere else are encoded here."""
 
     def reassemble(batches: Batches) -> Batches:
-        known_ids, known_bytes = [common.value.column(k).to_pylist() + [b""] for k in ("ids", "decoded")]
-        unpack = zstandard.ZstdDecompressor().decompress
+        known_ids, known_bytes = (common.value.column(k).to_pylist() for k in ("ids", "decoded"))
+        encode_word, spelled = _encoding(lines).encode_ordinary, _spelled(lines)
+        unpack, first = zstandard.ZstdDecompressor().decompress, common.value.num_rows
         for batch in batches:
             tokens, texts = [], []
-            for numbers, rest in zip(batch.column("numbers").to_pylist(), batch.column("rest").to_pylist()):
-                order = np.frombuffer(unpack(numbers), np.uint8).reshape(4, -1).T.copy().view(np.uint32).reshape(-1)
-                order = np.minimum(order, common.value.num_rows).tolist()
-                ids, decoded = list(map(known_ids.__getitem__, order)), list(map(known_bytes.__getitem__, order))
-                for r in rest or ():
-                    ids[r["position"]], decoded[r["position"]] = r["ids"], r["decoded"]
-                tokens.append(b"".join(ids))
-                texts.append(b"".join(decoded))
+            for numbers, own, shared in zip(batch.column("numbers").to_pylist(), _unpacked(batch.column("own")), batch.column("shared").to_pylist()):
+                order = np.frombuffer(unpack(numbers), np.uint8).reshape(4, -1).T.copy().view(np.uint32).reshape(-1).tolist()
+                found = {r["word"]: r["ids"] for r in shared or ()}
+                own_ids = [found.get(w) or _packed(encode_word(w)) for w in map(bytes.decode, own)]
+                own_bytes = [_decoded(ids, spelled) for ids in own_ids]
+                tokens.append(b"".join([known_ids[k] if k < first else own_ids[k - first] for k in order]))
+                texts.append(b"".join([known_bytes[k] if k < first else own_bytes[k - first] for k in order]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(tokens, pa.binary()), pa.array(texts, pa.binary())], names=["doc_id", "ids", "decoded"])
 
     return reassemble
 
 
-def encode(docs: DataFrame, ranks: bytes | None = None, table_size: int = 400_000) -> DataFrame:
+@cache
+def _spelled(lines: bytes) -> dict[int, bytes]:
+    """The bytes that each token stands for."""
+    return {rank: token for token, rank in _ranks(lines).items()}
+
+
+def _decoded(ids: bytes, spelled: dict[int, bytes]) -> bytes:
+    return b"".join(map(spelled.__getitem__, array("I", ids)))
+
+
+def encode(docs: DataFrame, ranks: bytes | None = None, table_size: int = 400_000, word_length: int = 64) -> DataFrame:
     """Token ids of every text of ``docs`` (doc_id, text), and the bytes they decode to.
 
     Returns doc_id, ids (binary, little-endian unsigned 32-bit integers) and
-    decoded (binary, the text's UTF-8 bytes again). Null text is empty and
-    has no ids. doc_id must be unique; other columns are ignored.
-    ``table_size`` bounds the table of common pre-tokens that every task
-    holds; it changes the amount of data joined, not the result.
+    decoded (binary, the text's UTF-8 bytes again), one row for each row of
+    ``docs``, whether its doc_id is null, repeated or neither. Null text is
+    empty and has no ids. Other columns are ignored.
+
+    ``table_size`` and ``word_length`` bound the table of common pre-tokens
+    that every task holds, in words and characters a word; they change the
+    amount of data joined, not the result.
     """
     ranks = ranks or read_ranks()
-    docs = docs.select("doc_id", "text")
-    words = docs.select("text").mapInArrow(_distinct, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    words = stored(words.mapInArrow(_encode(ranks), "word string, n long, ids binary, decoded binary")
-                   .withColumn("level", F.floor(8 * F.log2("n")).cast("int")), "words")
-    room, level = table_size, 1_000
-    for row in words.groupBy("level").count().orderBy(F.desc("level")).collect():
+    # Rows are matched with their words by doc_id; a match of several rows only brings some words too many.
+    docs = docs.select("doc_id", "text", F.coalesce("doc_id", F.xxhash64("text")).alias("match"))
+    words = docs.select("text").mapInArrow(_distinct, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
+    level = F.when(F.length("word") <= word_length, F.floor(8 * F.log2("n")).cast("int")).otherwise(-1)
+    words = stored(words.mapInArrow(_encode(ranks), "word string, n long, ids binary").withColumn("level", level), "words")
+    room, least = table_size, 1_000
+    for row in words.where("level >= 0").groupBy("level").count().orderBy(F.desc("level")).collect():
         room -= row["count"]
         if room < 0:
             break
-        level = row["level"]
-    common = docs.sparkSession.sparkContext.broadcast(
-        words.where(F.col("level") >= level).select("word", "ids", "decoded").toArrow())
-
-    numbered = stored(docs.mapInArrow(_numbered(common), "doc_id long, position int, word string, numbers binary"), "numbered")
-    rest = (numbered.where("word is not null").select("doc_id", "position", "word")
-            .join(words.where(F.col("level") < level).select("word", "ids", "decoded"), "word"))
-    rest = rest.groupBy("doc_id").agg(F.collect_list(F.struct("position", "ids", "decoded")).alias("rest"))
-    return (numbered.where("word is null").select("doc_id", "numbers").join(rest, "doc_id", "left")
-            .mapInArrow(_reassemble(common), "doc_id long, ids binary, decoded binary"))
+        least = row["level"]
+    # Small numbers for frequent words make the texts' numbers small.
+    table = words.where(F.col("level") >= least).select("word", "ids", "n").toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    decoded = pa.array([_decoded(i, _spelled(ranks)) for i in table.column("ids").to_pylist()], pa.binary())
+    common = docs.sparkSession.sparkContext.broadcast(table.drop_columns(["n"]).append_column("decoded", decoded).combine_chunks())
+
+    # Both uses take all columns, so that Spark shuffles the texts' numbers once.
+    numbered = docs.mapInArrow(_numbered(common), "doc_id long, match long, numbers binary, own binary").repartition("match")
+    shared = (numbered.mapInArrow(_own_words, "match long, word string")
+              .join(words.where(F.col("level") < least).select("word", "ids"), "word")
+              .groupBy("match").agg(F.collect_list(F.struct("word", "ids")).alias("shared")))
+    return numbered.join(shared, "match", "left").mapInArrow(_reassemble(common, ranks), "doc_id long, ids binary, decoded binary")

@@ -65,3 +65,11 @@ def test_latin_words_have_the_tokenizers_ids():
         word = "".join(chr(rng.choice((rng.randrange(256), 39, 115, 84, 233, 49))) for _ in range(rng.randint(1, 9)))
         for w in word.encode().split():
             assert np.frombuffer(ids[w], np.int32).tolist() == whole.encode(w.decode(), add_special_tokens=False).ids, w
+
+
+def test_rows_with_repeated_and_missing_ids_keep_their_own_words(spark):
+    rows = [(1, "zebra apple kiwi"), (1, "apple plum plum"), (1, "apple plum plum"), (None, "zebra apple kiwi"), (None, "only here"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for size in (100, 0):
+        found = [(r.doc_id, bytes(r.decoded).decode()) for r in encode(docs, table_size=size).collect()]
+        assert sorted(found, key=str) == sorted([(i, t or "") for i, t in rows], key=str)
