@@ -111,3 +111,14 @@ def mix(docs: DataFrame, most: int = 3, block_words: int = 1_000_000, depth: int
         "size", F.col("left") - F.coalesce(F.sum("size").over(inside), F.lit(0)))))
     return whole.unionByName(partly).select(
         "doc_id", "size", "source_size", "target", (F.col("passes") * F.col("size") + F.col("part")).alias("taken"), "shards")
+
+
+def whole_draws(mixed: DataFrame, seed: int = 0) -> DataFrame:
+    """Documents for each output shard: doc_id, shard and place, one row each time ``mix`` takes a document.
+
+    Documents taken in part count as a whole or not at all, whichever is
+    nearer. Ordering a shard by ``place`` shuffles it; reruns agree.
+    """
+    copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
+    return (mixed.select("doc_id", F.posexplode(F.slice("shards", 1, copies)).alias("again", "shard"))
+            .select("doc_id", "shard", F.xxhash64("doc_id", "again", F.lit(seed)).alias("place")))

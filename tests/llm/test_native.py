@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from netlens.llm.common_lines import judge, without_common_lines
 from netlens.llm.hilbert_shards import curve, shard
 from netlens.llm.license_scan import scan
-from netlens.llm.source_mix import mix
+from netlens.llm.source_mix import mix, whole_draws
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -71,6 +71,8 @@ def test_mix_meets_targets(spark):
     for block in (1_000_000, 300):
         found = mix(table(spark, rows), block_words=block).collect()
         assert sorted(found) == sorted(mix(table(spark, rows).repartition(7), block_words=block).collect())
+        draws = Counter(r.doc_id for r in whole_draws(mix(table(spark, rows), block_words=block)).collect() if 0 <= r.shard < 8)
+        assert all(abs(draws[r.doc_id] * r.size - r.taken) <= r.size / 2 for r in found)
         size, taken, target = Counter(), Counter(), {}
         source = {r[0]: r[2] for r in rows}
         for r in found:
