@@ -215,7 +215,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, group_limit: int = 100_00
     key = ["gram", "around"]
     at = stored(docs.mapInArrow(
         _positions(length), "gram long, around long, doc_id long, at int, left int, right int"), "positions")
-    again = at.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    # Written first, so that the join is free to split a gram that very many positions share.
+    again = stored(at.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"), "repeated-grams")
     at = stored(at.join(again, "gram"), "repeated-positions")
 
     kinds = at.groupBy(*key).agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at", "left", "right")).alias("one"))
