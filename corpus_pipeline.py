@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from netlens.llm.importance import resample
 from netlens.llm.near_duplicates import near_duplicates
-from netlens.llm.source_mix import mix
+from netlens.llm.source_mix import mix, whole_draws
 from netlens.llm.suffix_dedup import remove_repeats
 from netlens.llm.tables import read, stored
 from netlens.llm.word_encoding import encode
@@ -52,10 +52,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them, to the nearest whole number."""
-    taken = mix(docs).where("taken > 0").select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
-    draws = taken.where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "copies")))
-    return docs.alias("docs").join(draws.alias("draws"), "doc_id").select(*(F.col(f"docs.`{c}`") for c in docs.columns))
+    """Documents as often as the mix takes them, to the nearest whole number, shard by shard and shuffled within each."""
+    mixed = docs.alias("docs").join(whole_draws(mix(docs)).alias("draws"), "doc_id")
+    shuffled = mixed.repartition("draws.shard", F.pmod("draws.place", F.lit(1024))).sortWithinPartitions("draws.shard", "draws.place")
+    return shuffled.select(*(F.col(f"docs.`{c}`") for c in docs.columns))
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
