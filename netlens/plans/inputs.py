@@ -35,8 +35,8 @@ def session_captures(t: Tables) -> DataFrame:
 
     Huawei routers contribute their four session walks, MikroTik routers
     their ``print terse`` listing.  Queries that need both vendors derive
-    their branches from this one DataFrame, so the capture scan and its
-    shuffle are planned once and reused by both branches.
+    their branches from this one DataFrame.  Each branch scans the captures
+    with its own filter on router and command, so no row is read for both.
     """
     hw = F.col("device_id").startswith(HUAWEI_PREFIX) & F.col("command").isin(list(HUAWEI_SESSION_COMMANDS))
     mk = F.col("device_id").startswith(MIKROTIK_PREFIX) & (F.col("command") == CMD_TERSE)
