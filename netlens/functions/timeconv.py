@@ -22,6 +22,11 @@ def ntz_to_epoch(ts: Column) -> Column:
     return F.floor(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), ts) / F.lit(1_000_000)).cast("bigint")
 
 
+def ntz_to_micros(ts: Column) -> Column:
+    """A UTC ``TIMESTAMP_NTZ`` to epoch microseconds."""
+    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), ts)
+
+
 def hour_start(seconds: Column) -> Column:
     """The UTC hour containing an epoch second, as ``TIMESTAMP_NTZ``."""
     return epoch_to_ntz(F.floor(seconds / F.lit(3600)).cast("bigint") * F.lit(3600))

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from netlens.constants import ITEM_ID_PATTERN
 from netlens.functions.text import body_lines, collapse_spaces, is_blank
-from netlens.functions.timeconv import ntz_to_epoch
+from netlens.functions.timeconv import ntz_to_epoch, start_of
+from netlens.operators.usage import polls_in_force
+from netlens.sources.captures import POLL_KEY
 
 # ---------------------------------------------------------------- whois
 
@@ -185,3 +187,41 @@ def alert_counts_per_item(alerts: DataFrame, items: DataFrame, hosts: DataFrame)
               .select(F.col("itemid").alias("item_id"), "host", "name"))
     return (counts.join(labels, "item_id", "left")
             .select("item_id", "host", "name", "alerts", "first_alert", "last_alert"))
+
+
+def alert_triage(alerts: DataFrame, labelled_items: DataFrame, sessions: DataFrame, polls: DataFrame) -> DataFrame:
+    """For alerts about a subscriber: was it online, and how many of its neighbours on the VLAN were?
+
+    ``sessions`` has the poll, subscriber and segment (or null) of every
+    session, ``polls`` the polls that count.  An alert is judged by its
+    router's latest poll up to then; neighbours are those who shared the
+    segment when the subscriber was last seen.  They are counted once per
+    segment and pair of polls, however many alerts ask.
+    """
+    known = labelled_items.select(F.col("itemid").alias("item_id"), "host", "subscriber").distinct()
+    asked = (distinct_alerts(alerts).select("alert_id", "alert_ts", item_id(F.col("message")).alias("item_id")).join(known, "item_id")
+             .withColumn("day", start_of("DAY", F.col("alert_ts"))))
+    slices = polls_in_force(asked.select(F.col("host").alias("device_id"), F.col("day").alias("period")), polls, "DAY")
+    asked = asked.join(slices, (F.col("host") == F.col("device_id")) & (F.col("day") == F.col("period"))
+                       & (F.col("alert_ts") >= F.col("since")) & (F.col("alert_ts") < F.col("until")), "left").drop("device_id")
+
+    sessions = sessions.join(polls, POLL_KEY, "left_semi")
+    present = sessions.groupBy(*POLL_KEY, "subscriber").agg(F.max("segment").alias("segment"))
+    cases = asked.filter(F.col("poll_ts").isNotNull()).select(F.col("host").alias("device_id"), "subscriber", "poll_ts").distinct()
+    sightings = present.join(cases, ["device_id", "subscriber"], "left_semi").select(
+        "device_id", "subscriber", "poll_ts", F.struct(F.col("poll_ts").alias("last_seen"), "segment").alias("seen"), F.lit(False).alias("case"))
+    so_far = Window.partitionBy("device_id", "subscriber").orderBy("poll_ts", "case").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = (sightings.unionByName(cases.withColumn("case", F.lit(True)), allowMissingColumns=True)
+            .withColumn("seen", F.last("seen", ignorenulls=True).over(so_far)).filter("case")
+            .select(F.col("device_id").alias("host"), "subscriber", "poll_ts", "seen.last_seen", "seen.segment"))
+
+    place = ["host", "segment", "last_seen"]
+    members = (sessions.filter(F.col("segment").isNotNull())
+               .select(F.col("device_id").alias("host"), "segment", F.col("poll_ts").alias("last_seen"), "subscriber").distinct())
+    online = present.select(F.col("device_id").alias("host"), "poll_ts", "subscriber", F.lit(1).alias("there"))
+    counts = (last.select(*place, "poll_ts").distinct().join(members, place).join(online, ["host", "poll_ts", "subscriber"], "left")
+              .groupBy(*place, "poll_ts").agg(F.count(F.lit(1)).alias("members"), F.count("there").alias("there")))
+    is_online = F.when(F.col("poll_ts").isNotNull(), F.coalesce(F.col("last_seen") == F.col("poll_ts"), F.lit(False)))
+    return (asked.join(last, ["host", "subscriber", "poll_ts"], "left").join(counts, [*place, "poll_ts"], "left")
+            .select("alert_id", "alert_ts", "host", "subscriber", "poll_ts", is_online.alias("online"), "last_seen", "segment",
+                    (F.col("members") - 1).alias("neighbours"), (F.col("there") - is_online.cast("int")).alias("neighbours_online")))

@@ -18,9 +18,10 @@ router holding a third of all sessions is still spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from netlens.operators.usage import in_bytes
 from netlens.sources.captures import POLL_KEY, valid_polls
 
 
@@ -300,3 +301,61 @@ def status_report(last_sightings: DataFrame, traffic: DataFrame) -> DataFrame:
     return (last_sightings.join(traffic, key, "full_outer")
             .select(*key, F.coalesce("online", F.lit(False)).alias("online"), "last_seen", blank("vlan"), blank("address"),
                     "download", "upload", "latest_timestamp"))
+
+
+#: An IPv4 address as four decimal numbers without leading zeros.
+PLAIN_IPV4 = r"^(25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(\.(25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])){3}\z"
+
+
+def _pool(address: Column, prefix_length: int) -> Column:
+    """The network of an IPv4 address, like ``100.64.1.0/24``."""
+    octets = F.split(address, r"\.").cast("array<bigint>")
+    number = F.aggregate(octets, F.lit(0).cast("bigint"), lambda sofar, octet: sofar * 256 + octet)
+    start = number - number % (2 ** (32 - prefix_length))
+    return F.concat(F.concat_ws(".", *((F.shiftright(start, bits) % 256).cast("string") for bits in (24, 16, 8, 0))), F.lit(f"/{prefix_length}"))
+
+
+def address_pool_usage(held: DataFrame, polls: DataFrame, prefix_length: int) -> DataFrame:
+    """Peak, mean and distinct addresses in use per router, pool and UTC day.
+
+    ``held`` has the poll, address and subscriber, ``polls`` the polls that
+    count.  The mean is over all of the day's polls, also those at which
+    nobody used the pool.  An address counts as new at its first poll of a
+    day, so one pass gives the day's distinct addresses too.
+    """
+    day = F.to_date("poll_ts").alias("day")
+    used = (held.filter(F.col("address").rlike(PLAIN_IPV4)).join(polls, POLL_KEY, "left_semi").select(*POLL_KEY, "address").distinct()
+            .select("*", day, _pool(F.col("address"), prefix_length).alias("pool")))
+    first = F.min("poll_ts").over(Window.partitionBy("device_id", "address", "day"))
+    per_poll = (used.withColumn("new", (F.col("poll_ts") == first).cast("int")).groupBy(*POLL_KEY, "day", "pool")
+                .agg(F.count(F.lit(1)).alias("addresses"), F.sum("new").alias("new")))
+    days = (per_poll.groupBy("device_id", "pool", "day")
+            .agg(F.min(F.struct((-F.col("addresses")).alias("fewer"), "poll_ts")).alias("peak"), F.sum("addresses").alias("addresses"), F.sum("new").alias("new")))
+    return (days.join(polls.groupBy("device_id", day).agg(F.count(F.lit(1)).alias("polls")), ["device_id", "day"])
+            .select("device_id", "pool", "day", (-F.col("peak.fewer")).alias("peak_addresses"), F.col("peak.poll_ts").alias("peak_at"),
+                    (F.col("addresses") / F.col("polls")).alias("mean_addresses"), F.col("new").alias("distinct_addresses")))
+
+
+def connection_records(presence: DataFrame, sequence: DataFrame, held: DataFrame, volume: DataFrame) -> DataFrame:
+    """Every online episode with the addresses held and the bytes moved in it.
+
+    ``held`` has the poll, address and subscriber at polls that count for
+    addresses, ``volume`` comes from ``volume_per_poll`` over the same polls
+    as ``sequence``.  At each of these a subscriber is in one episode at
+    most, so addresses and traffic find theirs by the poll, without a join
+    over time.  What moved after an episode's last poll isn't in it.  Of
+    several items of one metric the one with the most bytes counts.
+    """
+    seen = presence.select(*POLL_KEY, "subscriber").distinct().join(sequence.select(*POLL_KEY, "seq", "next_poll"), POLL_KEY)
+    by_subscriber = Window.partitionBy("device_id", "subscriber").orderBy("seq")
+    seen = (seen.withColumn("run", F.col("seq") - F.row_number().over(by_subscriber))
+            .withColumn("goes_on", F.lead("poll_ts").over(by_subscriber) == F.col("next_poll")))
+    run = ["device_id", "subscriber", "run"]
+    episodes = (seen.join(held.select(*POLL_KEY, "subscriber", "address").distinct(), [*POLL_KEY, "subscriber"], "left").groupBy(*run)
+                .agg(F.min("poll_ts").alias("first_seen"), F.max("poll_ts").alias("last_seen"), F.max(F.col("next_poll").isNull()).alias("still_online"),
+                     F.array_sort(F.collect_set("address")).alias("addresses")))
+    metrics = ("download", "upload")
+    moved = (volume.join(seen.filter("goes_on"), [*POLL_KEY, "subscriber"]).groupBy(*run, "metric", "itemid").agg(F.sum("microbits").alias("microbits"))
+             .groupBy(*run).agg(*(in_bytes(F.max(F.when(F.col("metric") == m, F.col("microbits")))).alias(f"{m}_bytes") for m in metrics)))
+    return (episodes.join(moved, run, "left")
+            .select("device_id", "subscriber", "first_seen", "last_seen", "still_online", "addresses", *(f"{m}_bytes" for m in metrics)))

@@ -132,5 +132,5 @@ def active_addresses(lines: DataFrame) -> DataFrame:
     address, such as headers, are left out.
     """
     return (lines.withColumn("_f", fields(F.col("line"))).filter(F.size("_f") >= 4)
-            .select(*POLL_KEY, F.element_at("_f", -1).alias("address"), F.element_at("_f", -4).alias("subscriber"))
+            .select(*POLL_KEY, F.try_element_at("_f", F.lit(-1)).alias("address"), F.try_element_at("_f", F.lit(-4)).alias("subscriber"))
             .filter(F.col("address").rlike(IPV4)))

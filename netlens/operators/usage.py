@@ -8,10 +8,11 @@ last sample of each such part takes its successor from the item's next part.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from netlens.functions.timeconv import epoch_to_ntz, from_local, ntz_to_epoch, start_of, to_local
+from netlens.functions.timeconv import epoch_to_ntz, from_local, ntz_to_epoch, ntz_to_micros, start_of, to_local
+from netlens.sources.captures import POLL_KEY
 
 _PART_SECONDS = 86_400
 
@@ -32,6 +33,15 @@ def held_samples(history: DataFrame) -> DataFrame:
             .select("itemid", "clock", "until", "value"))
 
 
+def _divided(held: DataFrame, unit: str, zone: str) -> DataFrame:
+    """Held samples divided at the borders of local units: adds ``period``, the unit's local start, ``start`` and ``end``."""
+    first, last = (start_of(unit, to_local(epoch_to_ntz(c), zone)) for c in (F.col("clock"), F.col("until") - 1))
+    step = F.expr(f"INTERVAL 1 {unit}")
+    pieces = held.withColumn("period", F.explode(F.sequence(F.least(first, last), F.greatest(first, last), step)))
+    start, end = (ntz_to_epoch(from_local(p, zone)) for p in (F.col("period"), F.col("period") + step))
+    return pieces.withColumn("start", F.greatest("clock", start)).withColumn("end", F.least("until", end)).filter(F.col("end") > F.col("start"))
+
+
 def volume_per_period(history: DataFrame, unit: str, zone: str) -> DataFrame:
     """Bits that each item moved per local ``unit`` (HOUR or DAY) in which it holds time.
 
@@ -39,15 +49,9 @@ def volume_per_period(history: DataFrame, unit: str, zone: str) -> DataFrame:
     one period of two hours; one that they skip has none.  Sums are exact
     decimals, so that they don't depend on the order of rows.
     """
-    held = held_samples(history)
-    first, last = (start_of(unit, to_local(epoch_to_ntz(c), zone)) for c in (F.col("clock"), F.col("until") - 1))
-    step = F.expr(f"INTERVAL 1 {unit}")
-    pieces = held.withColumn("period", F.explode(F.sequence(F.least(first, last), F.greatest(first, last), step)))
-    start, end = (ntz_to_epoch(from_local(p, zone)) for p in (F.col("period"), F.col("period") + step))
-    seconds = F.least("until", end) - F.greatest("clock", start)
-    return (pieces.withColumn("seconds", seconds).filter(F.col("seconds") > 0)
-            .groupBy("itemid", "period")
-            .agg(F.sum(F.col("value").cast("decimal(20,0)") * F.col("seconds").cast("decimal(12,0)")).alias("bits")))
+    seconds = (F.col("end") - F.col("start")).cast("decimal(12,0)")
+    return (_divided(held_samples(history), unit, zone).groupBy("itemid", "period")
+            .agg(F.sum(F.col("value").cast("decimal(20,0)") * seconds).alias("bits")))
 
 
 def subscriber_usage_daily(history: DataFrame, labelled_items: DataFrame, zone: str) -> DataFrame:
@@ -68,3 +72,62 @@ def router_busy_hour(history: DataFrame, labelled_items: DataFrame, zone: str) -
     best = F.max_by(F.struct("period", "bits"), F.struct("bits", -ntz_to_epoch(F.col("period"))))
     return (hours.groupBy("host", F.to_date("period").alias("day")).agg(best.alias("best"))
             .select("host", "day", F.col("best.period").alias("busy_hour"), (F.col("best.bits").cast("double") / 3600).alias("mean_bps")))
+
+
+def polls_in_force(periods: DataFrame, polls: DataFrame, unit: str) -> DataFrame:
+    """Each router's periods, divided wherever a new poll takes over from the one before.
+
+    ``periods`` has device_id and period, the UTC start of an HOUR or DAY.
+    Columns: device_id, period, since, until and poll_ts, the latest poll at
+    or before ``since`` (null before the first).  The window per router runs
+    over one row per poll and period only.
+    """
+    marks = (periods.select("device_id", F.col("period").alias("since"), F.lit(None).cast("timestamp_ntz").alias("poll_ts"))
+             .unionByName(polls.select("device_id", F.col("poll_ts").alias("since"), "poll_ts")).distinct())
+    in_order = Window.partitionBy("device_id").orderBy("since", "poll_ts")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    period = start_of(unit, F.col("since"))
+    return (marks.select("device_id", period.alias("period"), "since",
+                         F.least(F.lead("since").over(in_order), period + F.expr(f"INTERVAL 1 {unit}")).alias("until"),
+                         F.last("poll_ts", ignorenulls=True).over(so_far).alias("poll_ts"))
+            .filter(F.col("since") < F.col("until")))
+
+
+def volume_per_poll(history: DataFrame, labelled_items: DataFrame, polls: DataFrame) -> DataFrame:
+    """Bytes that subscribers' items moved per UTC hour while each of their router's polls was the latest.
+
+    Columns: device_id, subscriber, metric, itemid, hour, poll_ts (null
+    before the router's first poll) and microbits, an exact decimal: bits
+    times a million, as polls start at fractions of a second.
+    """
+    wanted = (labelled_items.filter(F.col("metric").isin("download", "upload"))
+              .select("itemid", F.col("host").alias("device_id"), "subscriber", "metric").distinct())
+    pieces = _divided(held_samples(history).join(wanted, "itemid"), "HOUR", "UTC")
+    known = (history.groupBy("itemid").agg(F.min("clock").alias("first"), F.max("clock").alias("last")).join(wanted, "itemid")
+             .groupBy("device_id").agg(*(start_of("HOUR", epoch_to_ntz(c)).alias(n) for n, c in (("first", F.min("first")), ("last", F.max("last"))))))
+    hours = known.select("device_id", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("period"))
+    slices = polls_in_force(hours, polls, "HOUR").select(
+        "device_id", "period", "poll_ts", ntz_to_micros(F.col("since")).alias("since"), ntz_to_micros(F.col("until")).alias("upto"))
+    micros = F.least(F.col("end") * 1_000_000, "upto") - F.greatest(F.col("start") * 1_000_000, "since")
+    return (pieces.join(slices, ["device_id", "period"]).withColumn("micros", micros).filter(F.col("micros") > 0)
+            .groupBy("device_id", "subscriber", "metric", "itemid", F.col("period").alias("hour"), "poll_ts")
+            .agg(F.sum(F.col("value").cast("decimal(20,0)") * F.col("micros").cast("decimal(12,0)")).alias("microbits")))
+
+
+def in_bytes(microbits: Column) -> Column:
+    return microbits.cast("double") / 8_000_000
+
+
+def segment_traffic_hourly(volume: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Bytes and subscribers per router, access segment and hour; ``''`` is where no poll shows the subscriber on any.
+
+    ``volume`` comes from ``volume_per_poll``; ``sessions`` has the poll,
+    subscriber and segment of every session.  Of several segments the
+    largest as text counts.
+    """
+    places = sessions.groupBy(*POLL_KEY, "subscriber").agg(F.max("segment").alias("segment"))
+    moved = (F.coalesce(in_bytes(F.sum(F.when(F.col("metric") == m, F.col("microbits")))), F.lit(0.0)).alias(f"{m}_bytes")
+             for m in ("download", "upload"))
+    return (volume.join(places, [*POLL_KEY, "subscriber"], "left")
+            .groupBy(F.col("device_id").alias("host"), F.coalesce("segment", F.lit("")).alias("segment"), "hour")
+            .agg(*moved, F.countDistinct("subscriber").alias("subscribers")))

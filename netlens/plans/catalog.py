@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from netlens.plans import discovery, enrich, health, presence, streams, traffic
+from netlens.plans import discovery, enrich, health, presence, reports, streams, traffic
 
 QUERIES = {
     "latest_samples": traffic.latest_samples,
@@ -90,4 +90,11 @@ QUERIES = {
     "router_busy_hour": traffic.router_busy_hour,
     "vlan_discovery_changes": discovery.vlan_discovery_changes,
     "service_session_trend": discovery.service_session_trend,
+    "address_pool_usage": presence.address_pool_usage,
+    "optical_power_forecast": discovery.optical_power_forecast,
+    "segment_traffic_hourly": reports.segment_traffic_hourly,
+    "alert_triage": reports.alert_triage,
+    "connection_records": reports.connection_records,
+    "router_daily_report": reports.router_daily_report,
+    "history_archive": reports.history_archive,
 }

@@ -127,10 +127,18 @@ def optical_power_daily(spark: SparkSession, root: str) -> DataFrame:
     return gg.optical_power_daily(optical_power_readings(spark, root))
 
 
+def _port_names(t: Tables) -> DataFrame:
+    return walk_values(huawei_varbinds(t, [CMD_ENT_NAME]), CMD_ENT_NAME)
+
+
 def optical_power_alarms(spark: SparkSession, root: str) -> DataFrame:
     """Ports whose optical power left its window, over all Huawei polls."""
-    names = walk_values(huawei_varbinds(Tables(spark, root), [CMD_ENT_NAME]), CMD_ENT_NAME)
-    return gg.optical_power_alarms(optical_power_readings(spark, root), names)
+    return gg.optical_power_alarms(optical_power_readings(spark, root), _port_names(Tables(spark, root)))
+
+
+def optical_power_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Ports whose received power is falling, and in how many days it reaches the alarm limit."""
+    return gg.optical_power_forecast(optical_power_readings(spark, root), _port_names(Tables(spark, root)))
 
 
 def vlan_session_gauges(spark: SparkSession, root: str) -> DataFrame:

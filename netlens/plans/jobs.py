@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netlens.functions.naming import HUAWEI, MIKROTIK
-from netlens.plans import discovery, enrich, health, presence, traffic
+from netlens.plans import discovery, enrich, health, presence, reports, traffic
 from netlens.sinks.store import VersionedStore, write_text_groups
 from netlens.sources.tables import Tables
 from netlens.streaming.common import table_glob
@@ -67,4 +67,7 @@ JOBS = {
     "alert_outbox": enrich.run_alert_outbox,
     "capture_validation": lambda spark, root, target: health.run_capture_validation(
         spark, root, f"{target}/quarantine", f"{target}/clean"),
+    "history_archive": reports.run_history_archive,
+    "connection_records": reports.kept_as("connection_records", reports.connection_records),
+    "router_daily_report": reports.kept_as("router_daily_report", reports.router_daily_report),
 }

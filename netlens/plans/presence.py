@@ -303,23 +303,40 @@ ADDRESS_COMMANDS = {HUAWEI_PREFIX: (CMD_LOGIN, CMD_IP), MIKROTIK_PREFIX: (CMD_AC
 SEGMENT_COMMANDS = {HUAWEI_PREFIX: (CMD_LOGIN, CMD_VLAN), MIKROTIK_PREFIX: (CMD_TERSE,)}
 
 
-def address_assignments(spark: SparkSession, root: str) -> DataFrame:
-    """Which subscriber held which address, from when to when."""
-    caps = _needed_captures(Tables(spark, root), ADDRESS_COMMANDS)
+def held_addresses(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Which subscriber holds which address at each poll, and the polls that count for it."""
+    caps = _needed_captures(t, ADDRESS_COMMANDS)
     hw = join_walks(parse_varbinds(split_capture_lines(_of_vendor(caps, HUAWEI_PREFIX)))).filter(F.col("ip_address") != "")
     held = (hw.select(*POLL_KEY, F.col("ip_address").alias("address"), F.col("login").alias("subscriber"))
             .unionByName(active_addresses(all_lines(_of_vendor(caps, MIKROTIK_PREFIX)))))
-    return pr.runs(held, pr.in_sequence(pr.counting_polls(caps, ADDRESS_COMMANDS)), ["address", "subscriber"])
+    return held, pr.counting_polls(caps, ADDRESS_COMMANDS)
+
+
+def address_assignments(spark: SparkSession, root: str) -> DataFrame:
+    """Which subscriber held which address, from when to when."""
+    held, polls = held_addresses(Tables(spark, root))
+    return pr.runs(held, pr.in_sequence(polls), ["address", "subscriber"])
+
+
+def address_pool_usage(spark: SparkSession, root: str, prefix_length: int = 24) -> DataFrame:
+    """How full each router's IPv4 address pools get per day."""
+    return pr.address_pool_usage(*held_addresses(Tables(spark, root)), prefix_length)
+
+
+def segment_sessions(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Every session's subscriber and access VLAN (null without one), and the polls that count for it."""
+    caps = _needed_captures(t, SEGMENT_COMMANDS)
+    hw = join_walks(parse_varbinds(split_capture_lines(_of_vendor(caps, HUAWEI_PREFIX))))
+    mk = parse_terse(dense_lines(_of_vendor(caps, MIKROTIK_PREFIX)))
+    sessions = (hw.select(*POLL_KEY, F.col("vlan").cast("string").alias("segment"), F.col("login").alias("subscriber"))
+                .unionByName(mk.select(*POLL_KEY, F.nullif("vlan", F.lit("")).alias("segment"), F.col("name").alias("subscriber"))))
+    return sessions, pr.counting_polls(caps, SEGMENT_COMMANDS)
 
 
 def access_segment_outages(spark: SparkSession, root: str) -> DataFrame:
     """When all sessions of a router's VLAN were gone, how many subscribers it hit and when service returned."""
-    caps = _needed_captures(Tables(spark, root), SEGMENT_COMMANDS)
-    hw = join_walks(parse_varbinds(split_capture_lines(_of_vendor(caps, HUAWEI_PREFIX)))).filter(F.col("vlan").isNotNull())
-    mk = parse_terse(dense_lines(_of_vendor(caps, MIKROTIK_PREFIX))).filter(F.col("vlan") != "")
-    sessions = (hw.select(*POLL_KEY, F.col("vlan").cast("string").alias("segment"), F.col("login").alias("subscriber"))
-                .unionByName(mk.select(*POLL_KEY, F.col("vlan").alias("segment"), F.col("name").alias("subscriber"))))
-    return pr.segment_outages(sessions, pr.in_sequence(pr.counting_polls(caps, SEGMENT_COMMANDS)))
+    sessions, polls = segment_sessions(Tables(spark, root))
+    return pr.segment_outages(sessions.filter(F.col("segment").isNotNull()), pr.in_sequence(polls))
 
 
 def session_durations(spark: SparkSession, root: str) -> DataFrame:

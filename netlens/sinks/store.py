@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from netlens.session import fresh_folder
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -203,6 +205,13 @@ class VersionedStore:
         return None if schema is None else self.spark.createDataFrame([], schema)
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back, for plans that use it several times."""
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def create_table_if_absent(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Create an empty Parquet table with ``schema`` unless ``path`` exists."""
     if not path_exists(spark, path):
