@@ -6,6 +6,8 @@ columns are epoch seconds, so conversions go through the NTZ epoch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,9 +40,14 @@ def start_of(unit: str, ts: Column) -> Column:
     return epoch_to_ntz(F.floor(ntz_to_epoch(ts) / seconds).cast("bigint") * seconds)
 
 
+def _moved(ts: Column, move: Callable[[Column, str], Column], zone: str) -> Column:
+    """``ts`` moved by a function of Spark that looks the zone up once, not for every row as ``convert_timezone`` does."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(move(F.timestamp_micros(ntz_to_micros(ts)), zone)), F.expr(_EPOCH))
+
+
 def to_local(ts: Column, zone: str) -> Column:
     """A UTC ``TIMESTAMP_NTZ`` as the wall clock of a time zone shows it."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), ts)
+    return _moved(ts, F.from_utc_timestamp, zone)
 
 
 def from_local(ts: Column, zone: str) -> Column:
@@ -49,4 +56,4 @@ def from_local(ts: Column, zone: str) -> Column:
     A time that the clocks show twice is the first of both; one that they
     skip is the moment at which they are put forward.
     """
-    return F.convert_timezone(F.lit(zone), F.lit("UTC"), ts)
+    return _moved(ts, F.to_utc_timestamp, zone)

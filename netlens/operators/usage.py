@@ -20,19 +20,27 @@ _PART_SECONDS = 86_400
 def held_samples(history: DataFrame) -> DataFrame:
     """Every item's value at each clock (the largest, if several) with ``until``, its next clock.
 
-    An item's last sample holds for no time and is left out.
+    An item's last sample holds for no time and is left out.  Each part ends
+    with a row that has the next part's first clock, so samples are shuffled
+    and sorted once.  Of several values at a clock all but the last, the
+    largest, hold for no time either.
     """
-    samples = (history.groupBy("itemid", "clock").agg(F.max("value").alias("value"))
-               .withColumn("part", F.floor(F.col("clock") / _PART_SECONDS)))
-    parts = samples.groupBy("itemid", "part").agg(F.min("clock").alias("first"))
-    parts = parts.withColumn("after", F.lead("first").over(Window.partitionBy("itemid").orderBy("part")))
-    inside = Window.partitionBy("itemid", "part").orderBy("clock")
-    return (samples.join(parts.select("itemid", "part", "after"), ["itemid", "part"])
-            .withColumn("until", F.coalesce(F.lead("clock").over(inside), F.col("after")))
-            .filter(F.col("until").isNotNull())
+    samples = history.select("itemid", F.floor(F.col("clock") / _PART_SECONDS).alias("part"), "clock", "value")
+    ends = (samples.groupBy("itemid", "part").agg(F.min("clock").alias("first"))
+            .select("itemid", "part", F.lead("first").over(Window.partitionBy("itemid").orderBy("part")).alias("clock"))
+            .filter(F.col("clock").isNotNull()))
+    inside = Window.partitionBy("itemid", "part").orderBy("clock", "value")
+    return (samples.unionByName(ends, allowMissingColumns=True)
+            .withColumn("until", F.lead("clock").over(inside))
+            .filter(F.col("until") > F.col("clock"))
             .select("itemid", "clock", "until", "value"))
 
 
+def _held_by(history: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Held samples of the wanted items, with their labels."""
+    return held_samples(history.join(wanted, "itemid", "left_semi")).join(wanted, "itemid")
+
+
 def _divided(held: DataFrame, unit: str, zone: str) -> DataFrame:
     """Held samples divided at the borders of local units: adds ``period``, the unit's local start, ``start`` and ``end``."""
     first, last = (start_of(unit, to_local(epoch_to_ntz(c), zone)) for c in (F.col("clock"), F.col("until") - 1))
@@ -64,11 +72,40 @@ def subscriber_usage_daily(history: DataFrame, labelled_items: DataFrame, zone:
             .agg(*((v.cast("double") / 8).alias(f"{m}_bytes") for v, m in zip(volume, ("download", "upload")))))
 
 
+def _bits_per_hour(held: DataFrame, zone: str) -> DataFrame:
+    """Bits that each host moved per local hour in which any of its items holds time.
+
+    Columns: host, period and bits.  A host's total rate changes where a
+    sample begins or ends to hold.  Adding up these changes per hour, and
+    then hour by hour, gives what every hour moved, however long samples
+    hold: none is divided into hours.
+    """
+    rate = F.col("value").cast("decimal(20,0)")
+    begins = F.struct(F.col("clock").alias("at"), F.col("clock").alias("second"), rate.alias("rate"), F.lit(1).alias("items"))
+    ends = F.struct(F.col("until").alias("at"), (F.col("until") - 1).alias("second"), (-rate).alias("rate"), F.lit(-1).alias("items"))
+    changes = (held.select("host", F.inline(F.array(begins, ends)))
+               .groupBy("host", start_of("HOUR", to_local(epoch_to_ntz(F.col("second")), zone)).alias("changed"))
+               .agg(F.sum("rate").alias("rate"), F.sum(F.col("rate") * F.col("at").cast("decimal(12,0)")).alias("rate_at"),
+                    F.sum("items").alias("items"), F.max("items").alias("begins")))
+    hour = F.expr("INTERVAL 1 HOUR")
+    upto = F.lead("changed").over(Window.partitionBy("host").orderBy("changed")) - hour
+    hours = changes.withColumn("upto", F.coalesce(upto, "changed")).withColumn("period", F.explode(F.sequence("changed", "upto", hour)))
+    here = F.col("period") == F.col("changed")
+    for change in ("rate", "rate_at", "items", "begins"):
+        hours = hours.withColumn(change, F.when(here, F.col(change)).otherwise(0))
+    before = Window.partitionBy("host").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    start, end = (ntz_to_epoch(from_local(p, zone)).cast("decimal(12,0)") for p in (F.col("period"), F.col("period") + hour))
+    return (hours.withColumn("rate_before", F.coalesce(F.sum("rate").over(before), F.lit(0)))
+            .withColumn("items_before", F.coalesce(F.sum("items").over(before), F.lit(0)))
+            .withColumn("start", start).withColumn("end", end)
+            .filter((F.col("end") > F.col("start")) & ((F.col("items_before") > 0) | (F.col("begins") > 0)))
+            .select("host", "period", (F.col("rate_before") * (F.col("end") - F.col("start")) + F.col("rate") * F.col("end") - F.col("rate_at")).alias("bits")))
+
+
 def router_busy_hour(history: DataFrame, labelled_items: DataFrame, zone: str) -> DataFrame:
     """Each router's local hour with the largest download per local day, the earliest if tied, and its mean rate."""
-    per_item = volume_per_period(history, "HOUR", zone)
     wanted = labelled_items.filter(F.col("metric") == "download").select("itemid", "host")
-    hours = per_item.join(wanted, "itemid").groupBy("host", "period").agg(F.sum("bits").alias("bits"))
+    hours = _bits_per_hour(_held_by(history, wanted), zone)
     best = F.max_by(F.struct("period", "bits"), F.struct("bits", -ntz_to_epoch(F.col("period"))))
     return (hours.groupBy("host", F.to_date("period").alias("day")).agg(best.alias("best"))
             .select("host", "day", F.col("best.period").alias("busy_hour"), (F.col("best.bits").cast("double") / 3600).alias("mean_bps")))

@@ -83,3 +83,18 @@ def test_report_time_of_a_database_in_another_zone(spark):
     assert local == dict.fromkeys("ab", dt.datetime(2019, 2, 17, 2, 30))
     utc = {r.subscriber: r.latest_timestamp for r in traffic_report(history, items, hosts, HUAWEI).collect()}
     assert utc == {"a": dt.datetime(2019, 2, 17, 4, 30), "b": dt.datetime(2019, 2, 17, 5, 30)}
+
+
+def test_long_held_samples_are_not_divided_into_hours(spark):
+    hours = router_busy_hour(*_frames(spark, []), "America/Sao_Paulo")
+    plan = hours._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate [itemid" in line and "period" in line]
+
+
+def test_an_item_idle_for_days_holds_its_rate_in_every_hour(spark):
+    start = _at(2026, 11, 2, 22, 30)
+    samples = [(1, start, 40), (1, start + 3 * 86_400, 0), (4, start + 86_400, 0), (4, start + 90_000, 7), (4, start + 90_060, 1)]
+    rows = sorted(map(tuple, router_busy_hour(*_frames(spark, samples), "America/Sao_Paulo").collect()))
+    days = [dt.date(2026, 11, d) for d in (2, 3, 4, 5)]
+    assert rows == [("hw-a", days[0], dt.datetime(2026, 11, 2, 23), 40.0), ("hw-a", days[1], dt.datetime(2026, 11, 3, 23), 40 + 7 * 60 / 3600),
+                    ("hw-a", days[2], dt.datetime(2026, 11, 4, 0), 40.0), ("hw-a", days[3], dt.datetime(2026, 11, 5, 0), 40.0)]
