@@ -55,3 +55,8 @@ def test_alert_history_joins_on_item_and_time_bucket(spark, root):
 def test_no_cartesian_products(spark, root, name):
     plan = plan_of(QUERIES[name](spark, root))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_duplicates_need_no_table_of_all_rows(spark, root):
+    plan = plan_of(QUERIES["history_duplicates"](spark, root))
+    assert not [line for line in plan.splitlines() if "HashAggregate" in line and "clock" in line]
