@@ -15,6 +15,7 @@ from netlens.functions.timeconv import epoch_to_ntz, from_local, ntz_to_epoch, n
 from netlens.sources.captures import POLL_KEY
 
 _PART_SECONDS = 86_400
+_HOUR_MICROS = 3_600_000_000
 
 
 def held_samples(history: DataFrame) -> DataFrame:
@@ -131,24 +132,31 @@ def polls_in_force(periods: DataFrame, polls: DataFrame, unit: str) -> DataFrame
 
 
 def volume_per_poll(history: DataFrame, labelled_items: DataFrame, polls: DataFrame) -> DataFrame:
-    """Bytes that subscribers' items moved per UTC hour while each of their router's polls was the latest.
+    """What subscribers' items moved while each of their router's polls was the latest.
 
-    Columns: device_id, subscriber, metric, itemid, hour, poll_ts (null
-    before the router's first poll) and microbits, an exact decimal: bits
-    times a million, as polls start at fractions of a second.
+    Columns: device_id, subscriber, metric, itemid, poll_ts (null before the
+    router's first poll), value, since and upto, the microseconds between
+    which it held, and microbits, an exact decimal: bits times a million, as
+    polls start at fractions of a second.  Samples meet the polls of their
+    UTC day, so that few of them need dividing before.
     """
     wanted = (labelled_items.filter(F.col("metric").isin("download", "upload"))
               .select("itemid", F.col("host").alias("device_id"), "subscriber", "metric").distinct())
-    pieces = _divided(held_samples(history).join(wanted, "itemid"), "HOUR", "UTC")
+    pieces = _divided(_held_by(history, wanted), "DAY", "UTC").withColumnsRenamed({"start": "from_second", "end": "to_second"})
     known = (history.groupBy("itemid").agg(F.min("clock").alias("first"), F.max("clock").alias("last")).join(wanted, "itemid")
-             .groupBy("device_id").agg(*(start_of("HOUR", epoch_to_ntz(c)).alias(n) for n, c in (("first", F.min("first")), ("last", F.max("last"))))))
-    hours = known.select("device_id", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("period"))
-    slices = polls_in_force(hours, polls, "HOUR").select(
-        "device_id", "period", "poll_ts", ntz_to_micros(F.col("since")).alias("since"), ntz_to_micros(F.col("until")).alias("upto"))
-    micros = F.least(F.col("end") * 1_000_000, "upto") - F.greatest(F.col("start") * 1_000_000, "since")
-    return (pieces.join(slices, ["device_id", "period"]).withColumn("micros", micros).filter(F.col("micros") > 0)
-            .groupBy("device_id", "subscriber", "metric", "itemid", F.col("period").alias("hour"), "poll_ts")
-            .agg(F.sum(F.col("value").cast("decimal(20,0)") * F.col("micros").cast("decimal(12,0)")).alias("microbits")))
+             .groupBy("device_id").agg(*(start_of("DAY", epoch_to_ntz(c)).alias(n) for n, c in (("first", F.min("first")), ("last", F.max("last"))))))
+    days = known.select("device_id", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 DAY"))).alias("period"))
+    slices = polls_in_force(days, polls, "DAY").select(
+        "device_id", "period", "poll_ts", ntz_to_micros(F.col("since")).alias("poll_since"), ntz_to_micros(F.col("until")).alias("poll_upto"))
+    since = F.greatest(F.col("from_second") * 1_000_000, "poll_since")
+    upto = F.least(F.col("to_second") * 1_000_000, "poll_upto")
+    return (pieces.join(slices, ["device_id", "period"]).filter(upto > since)
+            .select("device_id", "subscriber", "metric", "itemid", "poll_ts", "value", since.alias("since"), upto.alias("upto"))
+            .withColumn("microbits", _microbits(F.col("since"), F.col("upto"))))
+
+
+def _microbits(since: Column, upto: Column) -> Column:
+    return F.col("value").cast("decimal(20,0)") * (upto - since).cast("decimal(12,0)")
 
 
 def in_bytes(microbits: Column) -> Column:
@@ -165,6 +173,11 @@ def segment_traffic_hourly(volume: DataFrame, sessions: DataFrame) -> DataFrame:
     places = sessions.groupBy(*POLL_KEY, "subscriber").agg(F.max("segment").alias("segment"))
     moved = (F.coalesce(in_bytes(F.sum(F.when(F.col("metric") == m, F.col("microbits")))), F.lit(0.0)).alias(f"{m}_bytes")
              for m in ("download", "upload"))
-    return (volume.join(places, [*POLL_KEY, "subscriber"], "left")
-            .groupBy(F.col("device_id").alias("host"), F.coalesce("segment", F.lit("")).alias("segment"), "hour")
-            .agg(*moved, F.countDistinct("subscriber").alias("subscribers")))
+    first, last = (F.floor(c / _HOUR_MICROS) for c in (F.col("since"), F.col("upto") - 1))
+    start = F.col("number") * _HOUR_MICROS
+    hours = (volume.join(places, [*POLL_KEY, "subscriber"], "left")
+             .withColumn("number", F.explode(F.sequence(first, last)))
+             .withColumn("microbits", _microbits(F.greatest("since", start), F.least("upto", start + _HOUR_MICROS))))
+    return (hours.groupBy(F.col("device_id").alias("host"), F.coalesce("segment", F.lit("")).alias("segment"), "number")
+            .agg(*moved, F.countDistinct("subscriber").alias("subscribers"))
+            .select("host", "segment", epoch_to_ntz(F.col("number") * 3600).alias("hour"), "download_bytes", "upload_bytes", "subscribers"))

@@ -11,6 +11,7 @@ from netlens.operators import presence as pr
 from netlens.operators.traffic import all_subscriber_items
 from netlens.plans import presence
 from netlens.plans.inputs import presence as subscribers_present
+from netlens.plans.inputs import traffic_items
 from netlens.plans.traffic import LOCAL_ZONE, subscriber_usage_daily
 from netlens.sinks.archive import archive_history
 from netlens.sinks.store import VersionedStore, written_once
@@ -24,7 +25,7 @@ def segment_traffic_hourly(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     sessions, polls = presence.segment_sessions(t)
     sessions = sessions.join(polls, POLL_KEY, "left_semi")
-    volume = usage.volume_per_poll(t.history_uint, all_subscriber_items(t.zbx_items, t.zbx_hosts), polls)
+    volume = usage.volume_per_poll(t.history_uint, traffic_items(t), polls)
     return usage.segment_traffic_hourly(volume, sessions)
 
 

@@ -81,6 +81,13 @@ def test_a_poll_within_a_second_divides_it(spark, world):
     assert {r.poll_ts: r.microbits for r in rows} == {None: Decimal(2_000_000_000), START + dt.timedelta(milliseconds=250): Decimal(14_000_000_000)}
 
 
+def test_a_sample_held_for_hours_stays_whole_until_a_poll(spark, world):
+    history = spark.createDataFrame([(4, _epoch(START), 8000), (4, _epoch(START) + 6 * 3600, 0)], "itemid long, clock long, value long")
+    polls = spark.createDataFrame([("hw-a", _at(150))], POLL)
+    rows = usage.volume_per_poll(history, world[3]["items"], polls).collect()
+    assert sorted((r.poll_ts or START, r.microbits) for r in rows) == [(START, 8000 * 9000 * 10**6), (_at(150), 8000 * 12_600 * 10**6)]
+
+
 def test_connection_records_minute_by_minute(spark, world):
     polls, sessions, samples, f = world
     held = [(d, _at(m), s, f"10.0.0.{(m + len(s)) % 3}") for d, m, s, _ in sessions if m % 4]
