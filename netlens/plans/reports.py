@@ -42,7 +42,7 @@ def connection_records(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     sequence = pr.poll_sequence(t.polls)
     held, polls = presence.held_addresses(t)
-    volume = usage.volume_per_poll(t.history_uint, all_subscriber_items(t.zbx_items, t.zbx_hosts), sequence)
+    volume = usage.volume_per_poll(t.history_uint, traffic_items(t), sequence)
     return pr.connection_records(subscribers_present(t), sequence, held.join(polls, POLL_KEY, "left_semi"), volume)
 
 
