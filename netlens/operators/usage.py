@@ -65,8 +65,8 @@ def volume_per_period(history: DataFrame, unit: str, zone: str) -> DataFrame:
 
 def subscriber_usage_daily(history: DataFrame, labelled_items: DataFrame, zone: str) -> DataFrame:
     """Bytes downloaded and uploaded per subscriber and local day; of several items of one metric the largest counts."""
-    per_item = volume_per_period(history, "DAY", zone)
     wanted = labelled_items.filter(F.col("metric").isin("download", "upload")).select("itemid", "host", "subscriber", "metric")
+    per_item = volume_per_period(history.join(wanted, "itemid", "left_semi"), "DAY", zone)
     volume = F.max(F.when(F.col("metric") == "download", F.col("bits"))), F.max(F.when(F.col("metric") == "upload", F.col("bits")))
     return (per_item.join(wanted, "itemid")
             .groupBy("host", "subscriber", F.to_date("period").alias("day"))

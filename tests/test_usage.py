@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 from zoneinfo import ZoneInfo
 
@@ -98,3 +99,9 @@ def test_an_item_idle_for_days_holds_its_rate_in_every_hour(spark):
     days = [dt.date(2026, 11, d) for d in (2, 3, 4, 5)]
     assert rows == [("hw-a", days[0], dt.datetime(2026, 11, 2, 23), 40.0), ("hw-a", days[1], dt.datetime(2026, 11, 3, 23), 40 + 7 * 60 / 3600),
                     ("hw-a", days[2], dt.datetime(2026, 11, 4, 0), 40.0), ("hw-a", days[3], dt.datetime(2026, 11, 5, 0), 40.0)]
+
+
+def test_daily_usage_prepares_only_samples_it_needs(spark):
+    days = subscriber_usage_daily(*_frames(spark, []), "America/Sao_Paulo")
+    plan = days._jdf.queryExecution().analyzed().toString()
+    assert plan.count("LeftSemi") and not re.search(r"Aggregate \[itemid#\d+L, clock#\d+L\]", plan)
