@@ -9,7 +9,6 @@ reader with a range of doc_id or row touches only those pages.
 from __future__ import annotations
 
 import os
-import re
 import unicodedata
 import uuid
 import zlib
@@ -23,20 +22,58 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from netlens.llm.arrays import runs, utf8
+from netlens.llm.arrays import LOWER, runs, utf8
 from netlens.session import checkpoint_root
 
 Batches = Iterator[pa.RecordBatch]
 END = 1
-#: Words that a Python worker remembers, with their ids.
-REMEMBERED = 200_000
-
-
-def _latin_pieces() -> re.Pattern:
-    """How the vocabulary's tokenizer splits lower-case words whose code points are all below 256."""
-    kinds = {k: "".join(re.escape(chr(c)) for c in range(256) if unicodedata.category(chr(c))[0] == k) for k in "LN"}
-    letters, numbers = kinds["L"], kinds["N"]
-    return re.compile(rf"'(?:[stmd]|re|ve|ll)|[{letters}]+|[{numbers}]|[^\t-\r \x85\xa0{letters}{numbers}]+")
+#: Bytes of text encoded together, so that a word that they repeat is looked up once.
+RUN = 4 << 20
+#: Pieces of words that a Python worker remembers, with their ids.
+REMEMBERED = 400_000
+SPACE, LETTER, NUMBER, SIGN = range(4)
+#: What the vocabulary's tokenizer takes each code point below 256 for.
+KINDS = np.array([SPACE if chr(c).isspace() and not 28 <= c < 32 else {"L": LETTER, "N": NUMBER}.get(unicodedata.category(chr(c))[0], SIGN)
+                  for c in range(256)], np.uint8)
+#: The same for bytes; those of longer characters count as signs until looked at together.
+BYTE_KINDS = np.where(np.arange(256) < 128, KINDS, SIGN).astype(np.uint8)
+
+
+def word_pieces(data: np.ndarray, at: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """What BPE encodes one by one, and where each text's pieces begin; the last entry is their number.
+
+    Words of Latin letters, digits and signs are lower-cased and split as the
+    tokenizer would. A word with any code point from 256 on stays whole.
+    """
+    raw = np.insert(data, at[1:], 32)
+    kind, text = BYTE_KINDS[raw], LOWER[raw]
+    wide = np.flatnonzero((raw == 0xC2) | (raw == 0xC3))
+    point = (raw[wide] << 6) | (raw[wide + 1] & 63)
+    kind[wide] = kind[wide + 1] = KINDS[point]
+    text[wide[(point >= 0xC0) & (point <= 0xDE) & (point != 0xD7)] + 1] += 32
+
+    before = np.concatenate([[np.uint8(SPACE)], kind[:-1]])
+    solid = kind != SPACE
+    first = solid & ((kind != before) | (kind == NUMBER) & (raw & 0xC0 != 0x80))
+    # 's, 't, 'm, 'd, 're, 've and 'll are pieces, unless the apostrophe follows another sign.
+    quote = np.flatnonzero((text == 39) & (before != SIGN))
+    one, two = text.take(quote + 1, mode="clip"), text.take(quote + 2, mode="clip")
+    short = np.isin(one, [*b"stmd"])
+    long = np.isin(one, [*b"rv"]) & (two == ord("e")) | (one == ord("l")) & (two == ord("l"))
+    first[quote[short | long] + 1] = False
+    after = np.concatenate([quote[short] + 2, quote[long] + 3])
+    first[after] = solid[after]
+
+    other = raw >= 0xC4
+    if other.any():
+        begins = solid & (before == SPACE)
+        word = np.cumsum(begins, dtype=np.int32)
+        whole = np.isin(np.arange(word[-1] + 1), word[other])[word]
+        first, text = np.where(whole, begins, first), np.where(whole, raw, text)
+    text = text[solid]
+    ends = np.append(np.flatnonzero(first[solid]), len(text))
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(text)])
+    return pieces, np.searchsorted(np.flatnonzero(first), at + np.arange(len(at)))
 
 
 def _byte_signs() -> list[str]:
@@ -47,36 +84,38 @@ def _byte_signs() -> list[str]:
 
 
 class WordIds(dict):
-    """Packed ids by word, made when first asked for.
+    """Packed ids by word or piece of one, made when first asked for.
 
-    Normalising and splitting take most of the tokenizer's time. Words of
-    Latin letters, digits and signs need only lower case and one pattern, so
-    their pieces go to the BPE model directly; others take the full way.
+    Normalising and splitting take most of the tokenizer's time. Lower-case
+    Latin letters need neither, so they go to the BPE model directly; others
+    take the full way.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self._tokenizer, self._model = tokenizer, tokenizer.model
-        self._split, self._signs = _latin_pieces().findall, dict(enumerate(_byte_signs()))
-        self._pieces: dict[str, bytes] = {}
+        self._signs = dict(enumerate(_byte_signs()))
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if text.isascii() or max(text) < "\u0100":
-            packed = b"".join([self._pieces.get(p) or self._piece(p) for p in self._split(text.lower())])
+        if text.isalpha() and text.islower() and (text.isascii() or max(text) < "\u0100"):
+            signs = text if text.isascii() else word.decode("latin-1").translate(self._signs)
+            ids = [t.id for t in self._model.tokenize(signs)]
         else:
-            packed = array("i", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        self[word] = packed
-        return packed
-
-    def _piece(self, piece: str) -> bytes:
-        signs = piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(self._signs)
-        self._pieces[piece] = packed = array("i", [t.id for t in self._model.tokenize(signs)]).tobytes()
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        self[word] = packed = array("i", ids).tobytes()
         return packed
 
-    def clear(self) -> None:
-        super().clear()
-        self._pieces.clear()
+    def of(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word. Each different one is looked up once."""
+        coded = words.dictionary_encode()
+        different = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        packed = [*map(self.__getitem__, different)]
+        if len(self) > REMEMBERED:
+            # Frequent words are among the latest ones.
+            self.clear()
+            self.update(zip(different, packed))
+        return pa.array(packed, pa.binary()).take(coded.indices)
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -94,23 +133,21 @@ def _word_ids(vocabulary: str) -> WordIds:
 
 
 def _encode(vocabulary: str, end: int):
-    """Ids of each text. This kind of tokenizer drops white space, so words between it are encoded one by one."""
+    """Ids of each text. This kind of tokenizer drops white space, so the pieces between it are encoded one by one."""
 
     def encode(batches: Batches) -> Batches:
-        ids = _word_ids(vocabulary)
-        last = np.array([end], np.int32).tobytes()
+        known = _word_ids(vocabulary)
         for batch in batches:
             data, at = utf8(batch.column("text"))
-            whole = memoryview(data)
-            for first, stop in runs(at):
-                texts = [bytes(whole[a:b]).split() for a, b in zip(at[first:stop].tolist(), at[first + 1:stop + 1].tolist())]
-                if len(ids) > REMEMBERED:
-                    ids.clear()
-                packed = [b"".join([*map(ids.__getitem__, words), last]) for words in texts]
-                ends = np.cumsum([0, *map(len, packed)]) // 4
+            for first, stop in runs(at, RUN):
+                pieces, begins = word_pieces(data[at[first]:at[stop]], at[first:stop + 1] - at[first])
+                packed, places = utf8(known.of(pieces))
+                ends = places[begins] // 4
+                ids = np.insert(packed.view(np.int32), ends[1:], end)
+                ends += np.arange(len(ends))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, stop - first), pa.array(np.diff(ends), pa.int64()),
-                     pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(packed), np.int32))],
+                     pa.ListArray.from_arrays(ends.astype(np.int32), ids)],
                     names=["doc_id", "n_tokens", "ids"])
 
     return encode

@@ -6,11 +6,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import regex
 import tiktoken
 from tokenizers import Tokenizer
 
-from netlens.llm.token_files import WordIds, new_folder, read_tokens, write_tokens
+from netlens.llm import token_files
+from netlens.llm.arrays import utf8
+from netlens.llm.token_files import WordIds, new_folder, read_tokens, word_pieces, write_tokens
 from netlens.llm.word_encoding import PATTERN, encode, pre_tokens
 
 ODD = [None, "", " ", "\n\n  \t x", "don't  stop\r\nI'll go", "Ünḯ é 12345 ٣٤ !!??<|endoftext|>", "\x1c\x1f a\x00b", "a" * 3000,
@@ -67,6 +70,35 @@ def test_latin_words_have_the_tokenizers_ids():
             assert np.frombuffer(ids[w], np.int32).tolist() == whole.encode(w.decode(), add_special_tokens=False).ids, w
 
 
+def test_texts_in_pieces_have_the_tokenizers_ids():
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    whole.encode_special_tokens = True
+    rng, ids = random.Random(9), WordIds(whole)
+    some = [*" \n\x85\xa0'stm'drevl'STLL'Éé1²!\u0301\u2019Σς\u3000İ日"]
+    made_up = ["".join(rng.choice(some[:rng.choice((24, len(some)))]) if rng.random() < .9 else chr(rng.randrange(256))
+                       for _ in range(rng.randrange(30))) for _ in range(6000)] + ["'", "s", "'", "re", "", "x'", "ll"]
+    pieces, begins = word_pieces(*utf8(pa.array(made_up)))
+    packed = ids.of(pieces).to_pylist()
+    for text, a, b in zip(made_up, begins, begins[1:]):
+        assert np.frombuffer(b"".join(packed[a:b]), np.int32).tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
+def test_each_different_piece_is_looked_up_once(monkeypatch):
+    """Also when a worker has forgotten most of what it knew."""
+    monkeypatch.setattr(token_files, "REMEMBERED", 3)
+    asked = []
+
+    class Counted(WordIds):
+        def __missing__(self, word):
+            asked.append(word)
+            return super().__missing__(word)
+
+    ids = Counted(Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    for text in ("the cat, The CAT's hat", "the hat, the dog's", "the hat"):
+        ids.of(word_pieces(*utf8(pa.array([text] * 50)))[0])
+    assert sorted(asked) == [b"'s", b",", b"cat", b"dog", b"hat", b"the"]
+
+
 def test_rows_with_repeated_and_missing_ids_keep_their_own_words(spark):
     rows = [(1, "zebra apple kiwi"), (1, "apple plum plum"), (1, "apple plum plum"), (None, "zebra apple kiwi"), (None, "only here"), (None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
